@@ -134,3 +134,18 @@ def header_cells(extracted: DataFrame, keys: list[str]) -> DataFrame:
     return extracted.select(*keys, F.posexplode("columns").alias("col_pos", "name")).select(
         *keys, F.col("col_pos").cast("int").alias("col_pos"), "name"
     )
+
+
+def named_columns(extracted: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """One row per data row: ``keys..., row_pos`` and the cells under the given header names.
+
+    A name the table lacks gives NULL.  Cells are looked up by position in
+    the table's own column list, so tables whose headers differ in order or
+    width still line up by name.
+    """
+    rows = extracted.select(*keys, "columns", F.posexplode("rows").alias("row_pos", "cells"))
+    picked = [
+        F.get(F.col("cells"), F.array_position(F.col("columns"), F.lit(name)).cast("int") - 1).alias(name)
+        for name in names
+    ]
+    return rows.select(*keys, F.col("row_pos").cast("long").alias("row_pos"), *picked)

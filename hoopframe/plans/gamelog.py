@@ -234,8 +234,8 @@ _MISSING_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in types.MISSING
 
 COLUMN_TYPES_SQL = f"""
 WITH cells AS (
-  UNPIVOT INCLUDE NULLS (SELECT {", ".join(TEXT_COLUMNS)} FROM gamelog_rows)
-  ON {", ".join(TEXT_COLUMNS)} INTO NAME "column" VALUE cell),
+  SELECT * FROM (SELECT {", ".join(TEXT_COLUMNS)} FROM gamelog_rows)
+  UNPIVOT INCLUDE NULLS (cell FOR "column" IN ({", ".join(TEXT_COLUMNS)}))),
 c AS (SELECT "column", (cell IS NULL OR cell IN ({_MISSING_SQL})) AS missing, replace(cell, ',', '') AS v FROM cells)
 SELECT "column",
   CASE WHEN count(*) FILTER (WHERE NOT missing) = 0 THEN 'double'
