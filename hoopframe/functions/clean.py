@@ -68,14 +68,22 @@ def exclude_values(df: DataFrame, column: str, values: Iterable[str] = DEFAULT_E
 
 
 def drop_columns(df: DataFrame, names: Iterable[str] = STORED_DROP_COLUMNS) -> DataFrame:
-    """Drop the named columns that are present; names match exactly, absent ones are ignored."""
+    """Drop the named columns that are present; names match exactly, absent ones are ignored.
+
+    Columns are picked by position, so ``G`` and ``g`` stay distinct even
+    though Spark resolves names without regard to case by default.
+    """
     gone = set(names)
-    return df.select(*[qcol(c) for c in df.columns if c not in gone])
+    keep = [i for i, c in enumerate(df.columns) if c not in gone]
+    if len(keep) == len(df.columns):
+        return df
+    positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    return positional.select(*[F.col(f"_c{i}") for i in keep]).toDF(*[df.columns[i] for i in keep])
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str] = STORED_RENAMES) -> DataFrame:
-    """Rename the present columns of ``mapping``, matching names exactly."""
-    return df.select(*[qcol(c).alias(mapping.get(c, c)) for c in df.columns])
+    """Rename the present columns of ``mapping``, matching names exactly (by position)."""
+    return df.toDF(*[mapping.get(c, c) for c in df.columns])
 
 
 def date_or_null(text: Column, fmt: str = "yyyy-MM-dd") -> Column:

@@ -59,24 +59,31 @@ def prepare_features(
     strict: bool = True,
     keys=TABLE_KEYS,
     order_by=ORDER,
+    status_column: str = "gs",
+    date_column: str = "game_date",
+    opponent_column: str = "opp",
+    fill_columns=TEXT_COLUMNS,
 ) -> DataFrame:
     """The feature preparation of one or many game-log tables.
 
-    In order: fill missing text cells with '0', drop excluded statuses, drop
-    unused columns (then rename the result column if it survived), parse the
-    date, take the rest days and dense row numbers in page order and encode
-    the opponent.  Columns not named anywhere pass through.
+    In order: fill missing cells of ``fill_columns`` with 0 ('0' in text
+    columns), drop excluded statuses, drop unused columns (then rename the
+    result column if it survived), parse the date, take the rest days and
+    dense row numbers in page order and encode the opponent.  Columns not
+    named anywhere pass through.  The defaults name the stored game-log
+    columns; page tables use ``GS``, ``Date`` and ``Opp``.
     """
-    text = [c for c in TEXT_COLUMNS if c in rows.columns]
-    df = clean.fill_missing(rows, 0, subset=text)
-    df = clean.exclude_values(df, "gs", excluded)
+    fill = [c for c in fill_columns if c in rows.columns]
+    df = clean.fill_missing(rows, 0, subset=fill)
+    if status_column in df.columns:
+        df = clean.exclude_values(df, status_column, excluded)
     df = clean.drop_columns(df, drop)
     df = clean.rename_columns(df, renames)
-    df = clean.parse_date(df, "game_date", strict=strict)
-    df = features.rest_days(df, "game_date", keys, order_by)
+    df = clean.parse_date(df, date_column, strict=strict)
+    df = features.rest_days(df, date_column, keys, order_by)
     df = features.reindex_rows(df, keys, order_by)
-    if "opp" in df.columns:
-        df = features.encode_category(df, "opp", codes)
+    if opponent_column in df.columns:
+        df = features.encode_category(df, opponent_column, codes)
     return df
 
 

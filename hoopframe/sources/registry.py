@@ -29,15 +29,19 @@ ENTRY_TYPE = T.ArrayType(
 )
 
 
+class _Pairs(list):
+    """The (key, value) pairs of one JSON object, in order and with repeats."""
+
+
 def decode_registry_body(body: str | None) -> list[dict] | None:
     """Entries of one shard in body order, or None when the body is not a JSON object of strings."""
     if body is None:
         return None
     try:
-        pairs = json.loads(body, object_pairs_hook=lambda items: items)
-    except ValueError:
+        pairs = json.loads(body, object_pairs_hook=_Pairs)
+    except (ValueError, RecursionError):
         return None
-    if not isinstance(pairs, list) or any(not isinstance(v, str) for _, v in pairs):
+    if not isinstance(pairs, _Pairs) or any(not isinstance(v, str) for _, v in pairs):
         return None
     try:
         for k, v in pairs:
