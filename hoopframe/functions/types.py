@@ -9,9 +9,9 @@ present cell is ``double``.
 
 Classification is done with anchored regular expressions rather than casts,
 because Spark's casts accept text such as ``1d`` that is not a number on a
-statistics page.  Inference is one aggregate pass: partial aggregation runs
-in every task, so only a handful of booleans and counts per column are
-shuffled, whatever the table size.
+statistics page.  Inference is one grouped aggregate over (column, value)
+cells: partial aggregation runs in every task, so only a handful of
+booleans and counts per column are shuffled, whatever the table size.
 """
 
 from __future__ import annotations
@@ -71,31 +71,13 @@ def type_from_traits(n_present: Column, all_int: Column, all_num: Column, all_bo
 def infer_column_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column of a wide text table: ``column, type, n_missing``.
 
-    A single global aggregate computes every column's traits at once; the
-    result is unpivoted into one row per column.
+    The columns are unpivoted into (column, value) cells and classified by a
+    grouped aggregate.  This keeps the generated code small (one set of
+    traits instead of one per column), and the partial aggregation in each
+    task still ships only one short row per column and task.
     """
-    aggs = []
-    for i, name in enumerate(columns):
-        t = cell_traits(qcol(name))
-        aggs += [
-            F.count_if(t["missing"]).alias(f"m{i}"),
-            F.count_if(~t["missing"]).alias(f"p{i}"),
-            F.coalesce(F.bool_and(t["int_ok"]), F.lit(True)).alias(f"i{i}"),
-            F.coalesce(F.bool_and(t["num_ok"]), F.lit(True)).alias(f"n{i}"),
-            F.coalesce(F.bool_and(t["bool_ok"]), F.lit(True)).alias(f"b{i}"),
-        ]
-    summary = df.agg(*aggs)
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column"),
-                type_from_traits(F.col(f"p{i}"), F.col(f"i{i}"), F.col(f"n{i}"), F.col(f"b{i}")).alias("type"),
-                F.col(f"m{i}").alias("n_missing"),
-            )
-            for i, name in enumerate(columns)
-        ]
-    )
-    return summary.select(F.inline(per_column))
+    cells = df.select(*[qcol(c) for c in columns]).unpivot([], list(columns), "column", "value")
+    return infer_cell_types(cells).select("column", "type", "n_missing")
 
 
 def infer_cell_types(cells: DataFrame, name_col: str = "column", value_col: str = "value") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from hoopframe import shipping
 from hoopframe.functions import htmltable
+from hoopframe.operators.partitioning import spread
 
 RESULT_FIELDS = [
     T.StructField("found", T.BooleanType(), False),
@@ -98,11 +99,13 @@ def extract_tables(
     target = F.lit(target_id) if isinstance(target_id, str) else target_id
     drop = F.lit(drop_first_over_header) if isinstance(drop_first_over_header, bool) else drop_first_over_header
     passthrough = [f for f in pages.schema.fields if f.name != "html"]
-    src = pages.select(
-        *[F.col(f.name) for f in passthrough],
-        F.col("html"),
-        target.cast("string").alias("_target_id"),
-        drop.cast("boolean").alias("_drop_over"),
+    src = spread(
+        pages.select(
+            *[F.col(f.name) for f in passthrough],
+            F.col("html"),
+            target.cast("string").alias("_target_id"),
+            drop.cast("boolean").alias("_drop_over"),
+        )
     )
     schema_fields = list(passthrough)
     if keep_html:
@@ -143,9 +146,16 @@ def named_columns(extracted: DataFrame, keys: list[str], names: list[str]) -> Da
     the table's own column list, so tables whose headers differ in order or
     width still line up by name.
     """
+    rows = data_rows(extracted, keys)
+    return rows.select(*keys, "row_pos", *[cell_under(name).alias(name) for name in names])
+
+
+def data_rows(extracted: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per data row: ``keys..., row_pos, columns, cells``."""
     rows = extracted.select(*keys, "columns", F.posexplode("rows").alias("row_pos", "cells"))
-    picked = [
-        F.get(F.col("cells"), F.array_position(F.col("columns"), F.lit(name)).cast("int") - 1).alias(name)
-        for name in names
-    ]
-    return rows.select(*keys, F.col("row_pos").cast("long").alias("row_pos"), *picked)
+    return rows.select(*keys, F.col("row_pos").cast("long").alias("row_pos"), "columns", "cells")
+
+
+def cell_under(name: str) -> Column:
+    """The cell of a ``data_rows`` row under header ``name``; NULL when the table lacks it."""
+    return F.get(F.col("cells"), F.array_position(F.col("columns"), F.lit(name)).cast("int") - 1)

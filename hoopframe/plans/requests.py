@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from hoopframe import workspace
 from hoopframe.functions import types, urls
-from hoopframe.functions.columns import qcol
 from hoopframe.operators import extract
 from hoopframe.sources import pages as page_source
 from hoopframe.sources import registry as registry_source
@@ -220,10 +219,15 @@ def splits_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns are the union of the page headers, ordered by their first
     position and then by name, each cast to the type inferred over all of its
-    cells.  Only the per-column summary reaches the driver.
+    cells.  Only the per-column summary reaches the driver.  The wide rows
+    are read straight from the extracted row arrays by header name, so no
+    pivot shuffle is needed.
     """
     base = workspace.run_dir(spark, "splits_wide")
-    cells = workspace.materialize(requested_cells(spark, data_dir, urls.SPLITS), f"{base}/cells")
+    keys = ["player", "page_id"]
+    tables = requested_tables(spark, data_dir, urls.SPLITS).filter("found").select(*keys, "columns", "rows")
+    tables = workspace.materialize(tables, f"{base}/tables")
+    cells = extract.table_cells(tables, keys)
     summary = types.infer_cell_types(cells).join(
         cells.groupBy("column").agg(F.min("col_pos").alias("first_pos")), "column"
     )
@@ -232,11 +236,10 @@ def splits_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError(f"splits tables have more than {MAX_WIDE_COLUMNS} distinct columns; declare a schema")
     names = [r["column"] for r in info]
     chosen = {r["column"]: r["type"] for r in info}
-    keys = ["player", "page_id", "row_pos"]
-    out_names = _wide_names(names, set(keys))
-    wide = cells.groupBy(*keys).pivot("column", names).agg(F.first("value"))
-    return wide.select(
-        *keys, *[types.typed_cell(qcol(n), chosen[n]).alias(out_names[n]) for n in names]
+    out_names = _wide_names(names, set(keys + ["row_pos"]))
+    rows = extract.data_rows(tables, keys)
+    return rows.select(
+        *keys, "row_pos", *[types.typed_cell(extract.cell_under(n), chosen[n]).alias(out_names[n]) for n in names]
     )
 
 

@@ -163,3 +163,18 @@ def test_page_scan(spark, data):
     assert got[(f"{BASE}/ada/gamelog/2025", 2)] is True and got[(f"{BASE}/ada/gamelog/2025", 1)] is False
     assert got[(f"{BASE}/eve/gamelog/2025", None)] is False
     assert got[(f"{BASE}/bea/splits/2024", 8)] is True
+
+
+def test_splits_wide_types_and_union_of_headers(spark, data):
+    wide = requests.splits_wide_job(spark, data)
+    assert wide.columns[:3] == ["player", "page_id", "row_pos"]
+    assert dict(wide.dtypes)["G"] == "bigint" and dict(wide.dtypes)["PTS"] == "bigint"
+    rows = {(r["player"], r["row_pos"]): r for r in wide.collect()}
+    assert rows[("ada", 0)]["PTS"] == 1200 and rows[("ada", 1)]["Split"] == "Place"
+    assert rows[("cal", 2)]["Value"] == "Total" and rows[("cal", 2)]["Split"] is None
+    assert len(rows) == 6
+
+
+def test_splits_column_types(spark, data):
+    got = {r["column"]: (r["type"], r["n_cells"], r["n_missing"]) for r in requests.splits_column_types_job(spark, data).collect()}
+    assert got == {"Split": ("string", 6, 2), "Value": ("string", 6, 0), "G": ("bigint", 6, 0), "PTS": ("bigint", 6, 0)}
