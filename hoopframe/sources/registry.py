@@ -88,12 +88,19 @@ def winning_entries(entries: DataFrame) -> DataFrame:
 
 
 def registry_conflicts(entries: DataFrame) -> DataFrame:
-    """Names mapped to more than one distinct URL, with counts and the winning URL."""
+    """Names mapped to more than one distinct URL, with counts and the winning URL.
+
+    Two aggregates, both with partial aggregation: first per (name, URL),
+    then per name, so no task ever holds all URLs of a name.
+    """
     rank = F.struct("written_at", "doc_id", "entry_pos")
-    per_name = entries.filter("valid").groupBy("player").agg(
-        F.size(F.collect_set("url")).cast("long").alias("n_urls"),
-        F.count(F.lit(1)).alias("n_entries"),
-        F.max_by("url", rank).alias("winning_url"),
+    per_url = entries.filter("valid").groupBy("player", "url").agg(
+        F.count(F.lit(1)).alias("n"), F.max(rank).alias("best")
+    )
+    per_name = per_url.groupBy("player").agg(
+        F.count(F.lit(1)).alias("n_urls"),
+        F.sum("n").alias("n_entries"),
+        F.max_by("url", "best").alias("winning_url"),
     )
     return per_name.filter(F.col("n_urls") >= 2)
 
