@@ -108,6 +108,12 @@ def drop_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.drop_columns(rows, clean.STORED_DROP_COLUMNS).distinct()
 
 
+def rename_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows (key, opponent and result) with the result column renamed to W/L."""
+    rows = distinct_rows(spark, data_dir, KEYS + ("opp", "outcome"))
+    return clean.rename_columns(rows, clean.STORED_RENAMES)
+
+
 def parse_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """game_date as a date; any value that is not a yyyy-MM-dd date fails the job."""
     return clean.parse_date(distinct_rows(spark, data_dir, KEYS + ("game_date",)), "game_date", strict=True)
@@ -198,6 +204,8 @@ NARROW_ROWS_SQL = (
     "SELECT DISTINCT feed_id, player, season, row_pos, fetched_at, game_date, opp, fg_pct, pts FROM gamelog_rows"
 )
 
+RENAMED_RESULT_SQL = 'SELECT DISTINCT feed_id, row_pos, opp, outcome AS "W/L" FROM gamelog_rows'
+
 PARSED_DATES_SQL = "SELECT DISTINCT feed_id, row_pos, CAST(game_date AS DATE) AS game_date FROM gamelog_rows"
 
 LENIENT_DATES_SQL = (
