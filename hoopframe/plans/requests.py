@@ -124,12 +124,22 @@ def page_urls_job(
 
 
 def latest_requested(requests: DataFrame, pages: DataFrame, n_urls: int | None = None) -> DataFrame:
-    """Requests (with a ``url`` column) left-joined to the latest fetch of their URL."""
+    """Requests (with a ``url`` column) left-joined to the latest fetch of their URL.
+
+    With a request set of counted, bounded size, the requests are the
+    broadcast side: the fetch history is pruned to requested URLs where it
+    is read, and the latest fetches (page bodies included) are joined to the
+    requests without another shuffle.  Requests without any fetch are added
+    back by an anti-join on URLs only.  Larger request sets use shuffle joins.
+    """
     wanted = requests.select("url").distinct()
-    if n_urls is not None and n_urls <= BROADCAST_MAX_URLS:
-        pages = pages.join(F.broadcast(wanted), "url", "left_semi")
-    latest = page_source.latest_snapshot(pages)
-    return requests.join(latest, "url", "left")
+    if n_urls is None or n_urls > BROADCAST_MAX_URLS:
+        return requests.join(page_source.latest_snapshot(pages), "url", "left")
+    pruned = pages.join(F.broadcast(wanted), "url", "left_semi")
+    latest = page_source.latest_snapshot(pruned)
+    fetched = latest.join(F.broadcast(requests), "url")
+    unfetched = requests.join(pruned.select("url"), "url", "left_anti")
+    return fetched.unionByName(unfetched, allowMissingColumns=True)
 
 
 def fetch_and_extract(requests: DataFrame, pages: DataFrame, kind: str, n_urls: int | None = None) -> DataFrame:

@@ -57,22 +57,27 @@ def _decode_bodies(bodies: pd.Series) -> pd.Series:
 
 
 def registry_entries(docs: DataFrame) -> DataFrame:
-    """``doc_id, written_at, valid, entry_pos, player, url``; an invalid shard gives one row with entry_pos -1."""
+    """``doc_id, written_at, valid, entry_pos, player, url``; an invalid shard gives one row with entry_pos -1.
+
+    Each body is decoded once: the decoded entries are exploded with
+    ``posexplode_outer``, which also keeps one row for an invalid body (NULL
+    entries); the row an empty but valid body would add is dropped.
+    """
     shipping.ship_library()
-    decode = F.pandas_udf(_decode_bodies, ENTRY_TYPE)
+    # Declared nondeterministic only so that the optimizer never copies the
+    # call into a pushed-down filter, which would decode every body twice.
+    decode = F.pandas_udf(_decode_bodies, ENTRY_TYPE).asNondeterministic()
     parsed = docs.select("doc_id", "written_at", decode(F.col("body")).alias("entries"))
-    valid = parsed.filter(F.col("entries").isNotNull()).select(
-        "doc_id", "written_at", F.lit(True).alias("valid"), F.posexplode("entries").alias("entry_pos", "e")
-    ).select(
+    exploded = parsed.select(
+        "doc_id", "written_at",
+        F.col("entries").isNotNull().alias("valid"),
+        F.posexplode_outer("entries").alias("pos", "e"),
+    )
+    return exploded.filter(~F.col("valid") | F.col("pos").isNotNull()).select(
         "doc_id", "written_at", "valid",
-        F.col("entry_pos").cast("int").alias("entry_pos"),
+        F.coalesce(F.col("pos"), F.lit(-1)).cast("int").alias("entry_pos"),
         F.col("e.player").alias("player"), F.col("e.url").alias("url"),
     )
-    invalid = parsed.filter(F.col("entries").isNull()).select(
-        "doc_id", "written_at", F.lit(False).alias("valid"), F.lit(-1).alias("entry_pos"),
-        F.lit(None).cast("string").alias("player"), F.lit(None).cast("string").alias("url"),
-    )
-    return valid.unionByName(invalid)
 
 
 def winning_entries(entries: DataFrame) -> DataFrame:
