@@ -287,3 +287,42 @@ def missing_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.select(
         F.col("player").alias("player_name"), F.col("url").alias("gamelog_url"), reason.alias("reason")
     ).filter(F.col("reason").isNotNull())
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL over the stored tables, for tests and cross-checks (DuckDB)
+
+_STEM_SQL = "substring(url, 1, greatest(length(url) - 5, 0))"
+
+REGISTRY_LOOKUP_SQL = f"""
+WITH r AS ({registry_source.REGISTRY_SQL})
+SELECT n.player_name, COALESCE(r.url, '{NOT_FOUND}') AS url, r.url IS NOT NULL AS found
+FROM (SELECT DISTINCT player_name FROM lookups) n LEFT JOIN r ON n.player_name = r.player
+"""
+
+URL_STEMS_SQL = f"SELECT player, url, {_STEM_SQL} AS stem FROM ({registry_source.REGISTRY_SQL})"
+
+PAGE_URLS_SQL = f"""
+SELECT player, k.kind, k.season, {_STEM_SQL} || '/' || k.kind || '/' || CAST(k.season AS VARCHAR) AS page_url
+FROM ({registry_source.REGISTRY_SQL}), (VALUES ('gamelog', 2025), ('splits', 2024)) AS k(kind, season)
+"""
+
+RESOLVED_REQUESTS_SQL = f"""
+WITH r AS (SELECT player, url, {_STEM_SQL} AS stem FROM ({registry_source.REGISTRY_SQL})),
+n AS (SELECT player_name, COUNT(DISTINCT lookup_id) AS n_lookups FROM lookups
+      WHERE player_name IS NOT NULL GROUP BY player_name)
+SELECT n.player_name, r.url IS NOT NULL AS found, COALESCE(r.url, '{NOT_FOUND}') AS url,
+  r.stem || '/gamelog/2025' AS gamelog_url, r.stem || '/splits/2024' AS splits_url, n.n_lookups
+FROM n LEFT JOIN r ON n.player_name = r.player
+"""
+
+REQUESTED_FETCHES_SQL = f"""
+WITH res AS ({RESOLVED_REQUESTS_SQL}),
+req AS (SELECT gamelog_url AS url FROM res WHERE found UNION SELECT splits_url FROM res WHERE found),
+hist AS (SELECT DISTINCT page_id, url, status, fetched_at FROM stat_pages),
+hits AS (SELECT req.url, hist.page_id, hist.status, hist.fetched_at FROM req LEFT JOIN hist ON req.url = hist.url)
+SELECT url, page_id, status, fetched_at,
+  COALESCE(page_id IS NOT NULL
+           AND ROW_NUMBER() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1, false) AS latest
+FROM hits
+"""

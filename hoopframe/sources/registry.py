@@ -146,3 +146,45 @@ def registry_build_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 def registry_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names the registry shards map to several URLs."""
     return registry_conflicts(registry_entries(load_registry_docs(spark, data_dir)))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL over the stored shards, for tests and cross-checks (DuckDB)
+
+# Entries of every shard in body order; an invalid shard gives one row with entry_pos -1.
+REGISTRY_ENTRIES_SQL = """
+WITH docs AS (SELECT DISTINCT doc_id, written_at, body FROM registry_docs),
+objects AS (
+  SELECT doc_id, written_at, json_keys(body) AS ks, json_extract(body, '$.*') AS vs
+  FROM docs
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END),
+string_objects AS (
+  SELECT * FROM objects
+  WHERE COALESCE(list_bool_and(list_transform(vs, lambda x: json_type(x) = 'VARCHAR')), true)),
+entries AS (
+  SELECT doc_id, written_at, true AS valid, CAST(i AS INTEGER) AS entry_pos,
+         ks[i + 1] AS player, json_extract_string(vs[i + 1], '$') AS url
+  FROM string_objects, range(0, len(ks)) AS t(i)),
+invalid AS (
+  SELECT doc_id, written_at, false AS valid, -1 AS entry_pos,
+         CAST(NULL AS VARCHAR) AS player, CAST(NULL AS VARCHAR) AS url
+  FROM docs WHERE doc_id NOT IN (SELECT doc_id FROM string_objects))
+SELECT * FROM entries UNION ALL SELECT * FROM invalid
+"""
+
+REGISTRY_SCAN_SQL = f"SELECT doc_id, entry_pos, player, url, valid FROM ({REGISTRY_ENTRIES_SQL})"
+
+# The winning entry per name: latest written shard, then larger doc_id, then later entry.
+REGISTRY_SQL = f"""
+SELECT player, url, doc_id, written_at FROM ({REGISTRY_ENTRIES_SQL})
+WHERE valid
+QUALIFY ROW_NUMBER() OVER (PARTITION BY player ORDER BY written_at DESC, doc_id DESC, entry_pos DESC) = 1
+"""
+
+REGISTRY_CONFLICTS_SQL = f"""
+WITH e AS (SELECT * FROM ({REGISTRY_ENTRIES_SQL}) WHERE valid), w AS ({REGISTRY_SQL})
+SELECT e.player, COUNT(DISTINCT e.url) AS n_urls, COUNT(*) AS n_entries, any_value(w.url) AS winning_url
+FROM e JOIN w ON e.player = w.player
+GROUP BY e.player
+HAVING COUNT(DISTINCT e.url) >= 2
+"""
