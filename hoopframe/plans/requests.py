@@ -136,7 +136,7 @@ def latest_requested(requests: DataFrame, pages: DataFrame, n_urls: int | None =
     if n_urls is None or n_urls > BROADCAST_MAX_URLS:
         return requests.join(page_source.latest_snapshot(pages), "url", "left")
     pruned = pages.join(F.broadcast(wanted), "url", "left_semi")
-    latest = page_source.latest_snapshot(pruned)
+    latest = page_source.latest_snapshot(pruned, max_urls=n_urls)
     fetched = latest.join(F.broadcast(requests), "url")
     unfetched = requests.join(pruned.select("url"), "url", "left_anti")
     return fetched.unionByName(unfetched, allowMissingColumns=True)

@@ -15,6 +15,9 @@ from hoopframe.sources.tables import STAT_PAGES, read_table
 
 META_COLUMNS = ("page_id", "url", "status", "fetched_at")
 
+# Sets of newest-fetch ids up to this many rows are broadcast (8-byte keys).
+BROADCAST_MAX_IDS = 2_000_000
+
 
 def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STAT_PAGES)
@@ -30,13 +33,34 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     return status_filter(pages).filter(F.col("html").isNotNull())
 
 
-def latest_snapshot(pages: DataFrame) -> DataFrame:
+def newest_fetch_ids(pages: DataFrame) -> DataFrame:
+    """``page_id`` of the newest fetch of each URL (greatest fetched_at, then page_id).
+
+    Reads only the fetch metadata columns, never the bodies.
+    """
+    newest = F.max(F.struct("fetched_at", "page_id"))
+    return pages.select("url", "fetched_at", "page_id").groupBy("url").agg(newest.alias("n")).select(
+        F.col("n.page_id").alias("page_id")
+    )
+
+
+def latest_snapshot(pages: DataFrame, max_urls: int | None = None) -> DataFrame:
     """The newest fetch of each URL (greatest fetched_at, then page_id), whatever its status.
 
-    An aggregate, not a window: every task first keeps only its own newest
-    fetch per URL, so a URL fetched very often sends one body per task
-    through the shuffle instead of all of them.
+    The newest fetch of every URL is found from the metadata columns alone.
+    When that id set is of checked, bounded size (``max_urls`` is an upper
+    bound already known to the caller, otherwise the ids are counted) it is
+    broadcast, and the bodies of the newest fetches are picked where the
+    table is read: no body is sorted or shuffled except the newest ones,
+    whose exact copies are then removed.  Beyond that size, one aggregate
+    keeps the newest fetch per URL with map-side combining, so a URL fetched
+    very often sends at most one body per task through the shuffle.
     """
+    ids = newest_fetch_ids(pages)
+    n_ids = max_urls if max_urls is not None else ids.count()
+    if n_ids <= BROADCAST_MAX_IDS:
+        newest = pages.join(F.broadcast(ids), "page_id", "left_semi")
+        return newest.select("url", "page_id", "status", "fetched_at", "html").distinct()
     newest = F.max(F.struct("fetched_at", "page_id", "status", "html"))
     return pages.groupBy("url").agg(newest.alias("n")).select(
         "url", "n.page_id", "n.status", "n.fetched_at", "n.html"

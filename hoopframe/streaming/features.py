@@ -1,56 +1,84 @@
 """The game-log feature table, kept up to date as game-log rows arrive on a stream.
 
 A feed's rows may arrive over several micro-batches, and re-delivered rows
-repeat earlier ones.  Each micro-batch:
-
-1. writes its rows to a staging table, in a folder named after the batch id;
-2. takes the feeds the batch touched and reads *all* staged rows of those
-   feeds (pruned by feed bucket, a partition column of the staging table);
-3. recomputes those feeds' features with the batch feature job (copies
-   removed, windows per feed) and writes them as a new version, again in a
-   folder named after the batch id.
-
-The feature table is, per feed, the version of the latest batch that
-touched it.  Writing into a folder named after the batch id makes a batch
-idempotent: when the job stops mid-batch, the restarted query reruns that
-batch id, overwrites its folders and commits it once.  Progress lives in the
-query's checkpoint, so a restart never reprocesses committed input.
+repeat earlier ones.  The stream is grouped by feed, and a stateful operator
+(``applyInPandasWithState``) keeps each feed's distinct rows seen so far as
+its state: a batch merges the feed's new rows into that state and emits the
+feed's full current row set.  The state of one key is one table, so it stays
+small even when one player owns a large share of all rows, and no batch ever
+re-reads earlier input.
+
+Each micro-batch then runs the batch feature job over the emitted rows of
+the feeds it touched and writes them as a new version, in a folder named
+after the batch id.  The feature table is, per feed, the version of the
+latest batch that touched it.  Writing into a folder named after the batch
+id makes a batch idempotent: when the job stops mid-batch, the restarted
+query reruns that batch id from the state of the batch before, overwrites
+its folder and commits it once.  Progress and state live in the query's
+checkpoint, so a restart never reprocesses committed input.
+
+For large streams, run the query with the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from hoopframe import workspace
+from hoopframe import shipping, workspace
 from hoopframe.plans import gamelog
 from hoopframe.sources.tables import GAMELOG_ROWS
 from hoopframe.streaming.source import table_stream
 
 NEEDED = ("feed_id", "player", "season", "row_pos", "game_date", "opp", "gs", "fg_pct", "pts")
 
-# Staged rows are partitioned by a hash bucket of the feed, so a batch reads
-# back only the buckets of the feeds it touched.
-FEED_BUCKETS = 64
+ROW_TYPES = {
+    "feed_id": T.LongType(), "player": T.StringType(), "season": T.IntegerType(), "row_pos": T.LongType(),
+    "game_date": T.StringType(), "opp": T.StringType(), "gs": T.StringType(),
+    "fg_pct": T.StringType(), "pts": T.StringType(),
+}
 
+ROW_SCHEMA = T.StructType([T.StructField(c, ROW_TYPES[c], True) for c in NEEDED])
 
-def _feed_bucket(feed_id) -> F.Column:
-    return F.pmod(F.xxhash64(feed_id), F.lit(FEED_BUCKETS)).cast("int")
+# A feed's state: its distinct rows so far, one array per column.
+STATE_COLUMNS = tuple(c for c in NEEDED if c != "feed_id")
+STATE_SCHEMA = T.StructType([T.StructField(c, T.ArrayType(ROW_TYPES[c], True), True) for c in STATE_COLUMNS])
 
 
-def _batch_writer(staged: str, versions: str):
+def _values(column: pd.Series) -> list:
+    """Plain Python values of a column, missing values as None."""
+    return column.astype(object).where(column.notna(), None).tolist()
+
+
+def merge_feed_rows(key, batches, state):
+    """Merge one feed's new rows into its state and emit the feed's distinct rows so far."""
+    (feed_id,) = key
+    frames = [b[list(STATE_COLUMNS)] for b in batches]
+    if state.exists:
+        frames.insert(0, pd.DataFrame(dict(zip(STATE_COLUMNS, state.get))))
+    rows = pd.concat(frames, ignore_index=True).astype(object).drop_duplicates(ignore_index=True)
+    values = {c: _values(rows[c]) for c in STATE_COLUMNS}
+    state.update(tuple(values[c] for c in STATE_COLUMNS))
+    out = pd.DataFrame({"feed_id": [feed_id] * len(rows), **values})
+    out["season"] = out["season"].astype("Int32")
+    out["row_pos"] = out["row_pos"].astype("Int64")
+    yield out[list(NEEDED)]
+
+
+def feed_row_sets(rows: DataFrame) -> DataFrame:
+    """Streaming: the full distinct row set of every feed a micro-batch touched."""
+    shipping.ship_library()
+    return rows.select(*NEEDED).groupBy("feed_id").applyInPandasWithState(
+        merge_feed_rows, ROW_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout
+    )
+
+
+def _batch_writer(versions: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        rows = batch.select(*NEEDED).withColumn("feed_bucket", _feed_bucket(F.col("feed_id")))
-        own = f"{staged}/batch_id={batch_id}"
-        rows.write.mode("overwrite").partitionBy("feed_bucket").parquet(own)
-        touched = spark.read.parquet(own).select("feed_bucket", "feed_id").distinct()
-        history = spark.read.parquet(staged).filter(F.col("batch_id") <= batch_id)
-        history = history.join(touched.select("feed_bucket").distinct(), "feed_bucket", "left_semi")
-        feed_rows = history.join(touched.select("feed_id"), "feed_id", "left_semi").select(*NEEDED)
-        feed_rows = feed_rows.repartition(*gamelog.TABLE_KEYS).distinct()
+        feed_rows = batch.repartition(*gamelog.TABLE_KEYS)
         features = gamelog.prepare_features(feed_rows).select(*gamelog.FEATURE_COLUMNS)
         features.write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
 
@@ -72,7 +100,9 @@ def game_features_incremental(rows: DataFrame, base: str, available_now: bool =
     this call waits for it; otherwise the running query is returned.
     """
     writer = (
-        rows.writeStream.foreachBatch(_batch_writer(f"{base}/staged", f"{base}/versions"))
+        feed_row_sets(rows)
+        .writeStream.outputMode("update")
+        .foreachBatch(_batch_writer(f"{base}/versions"))
         .option("checkpointLocation", f"{base}/checkpoint")
         .queryName(f"game_features_{abs(hash(base)) % 10**8}")
     )
