@@ -43,7 +43,7 @@ def is_missing(cell: Column) -> Column:
 
 
 def without_commas(cell: Column) -> Column:
-    return F.regexp_replace(cell, ",", "")
+    return F.replace(cell, F.lit(","), F.lit(""))
 
 
 def cell_traits(cell: Column) -> dict[str, Column]:
@@ -102,7 +102,8 @@ def typed_cell(cell: Column, type_name: str) -> Column:
     """The value of a text cell under an inferred type; missing cells become NULL."""
     v = F.when(~is_missing(cell), without_commas(cell))
     if type_name == "bigint":
-        return F.regexp_replace(v, r"^\+", "").try_cast("bigint")
+        # The cast accepts an optional sign, so '+7' is 7.
+        return v.try_cast("bigint")
     if type_name == "double":
         return v.try_cast("double")
     if type_name == "boolean":

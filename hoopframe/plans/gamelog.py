@@ -261,3 +261,18 @@ SELECT "column",
   count(*) FILTER (WHERE missing) AS n_missing
 FROM c GROUP BY "column"
 """
+
+
+def _typed_cell_sql(column: str, type_name: str) -> str:
+    text = f"CASE WHEN {column} IS NULL OR {column} IN ({_MISSING_SQL}) THEN NULL ELSE replace({column}, ',', '') END"
+    return f"CAST({text} AS BIGINT)" if type_name == "bigint" else text
+
+
+# On the stored tables inference gives rk and g whole numbers and every other column text.
+STORED_COLUMN_TYPES = {c: ("bigint" if c in ("rk", "g") else "string") for c in TEXT_COLUMNS}
+
+TYPED_ROWS_SQL = (
+    "SELECT feed_id, player, season, row_pos, fetched_at, "
+    + ", ".join(f"{_typed_cell_sql(c, STORED_COLUMN_TYPES[c])} AS {c}" for c in TEXT_COLUMNS)
+    + " FROM gamelog_rows"
+)
