@@ -157,7 +157,8 @@ def page_requests(resolved: DataFrame, kind: str) -> DataFrame:
 
 
 def _count_urls(requests: DataFrame) -> int:
-    return requests.select("url").distinct().count()
+    """Request rows, an upper bound on the distinct URLs and the size of the broadcast request set."""
+    return requests.count()
 
 
 def requested_tables(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None = None) -> DataFrame:
@@ -254,10 +255,15 @@ def splits_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requested page URLs matched to all their stored fetches, flagging the latest."""
-    resolved = resolution_frame(spark, data_dir).filter("found")
+    """Requested page URLs matched to all their stored fetches, flagging the latest.
+
+    The resolved requests are written first; their count bounds the URL set
+    that is broadcast to prune the fetch history.
+    """
+    base = workspace.run_dir(spark, "page_scan")
+    resolved = workspace.materialize(resolution_frame(spark, data_dir), f"{base}/requests").filter("found")
     requests = resolved.select(F.explode(F.array("gamelog_url", "splits_url")).alias("url"))
-    return page_source.match_requests(requests, page_source.load_pages(spark, data_dir))
+    return page_source.match_requests(requests, page_source.load_pages(spark, data_dir), requests.count())
 
 
 def missing_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:

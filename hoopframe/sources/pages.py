@@ -67,26 +67,39 @@ def latest_snapshot(pages: DataFrame, max_urls: int | None = None) -> DataFrame:
     )
 
 
-def fetch_history(pages: DataFrame) -> DataFrame:
-    """Distinct fetch rows without their bodies."""
-    return pages.select(*META_COLUMNS).distinct()
-
-
-def match_requests(requests: DataFrame, pages: DataFrame) -> DataFrame:
+def match_requests(requests: DataFrame, pages: DataFrame, max_urls: int | None = None) -> DataFrame:
     """Each requested URL with each of its distinct fetches and a flag on the latest one.
 
     ``requests`` has a ``url`` column.  URLs without any fetch give one row
     with NULL page_id and ``latest`` false.  Bodies are never read.
+
+    With a request set of checked, bounded size (``max_urls`` at most
+    ``BROADCAST_MAX_IDS``) the URL set is broadcast: the history is pruned
+    where it is read and never shuffled by URL, so a URL fetched very often
+    cannot gather its fetches in one task; the newest fetch per URL is an
+    aggregate with map-side combining, joined back as a broadcast of at most
+    one row per requested URL.  Without such a bound, shuffle joins are used.
     """
-    history = fetch_history(pages)
-    hits = requests.select("url").distinct().join(history, "url", "left")
+    wanted = requests.select("url").distinct()
+    small = max_urls is not None and max_urls <= BROADCAST_MAX_IDS
+    meta = pages.select(*META_COLUMNS)
+    if small:
+        hits = meta.join(F.broadcast(wanted), "url", "left_semi").distinct()
+    else:
+        hits = meta.join(wanted, "url", "left_semi").distinct()
     newest = hits.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("newest"))
-    return hits.join(newest, "url").select(
+    flagged = hits.join(F.broadcast(newest) if small else newest, "url").select(
         "url",
         "page_id",
         "status",
         "fetched_at",
-        F.coalesce(F.struct("fetched_at", "page_id") == F.col("newest"), F.lit(False))
-        .__and__(F.col("page_id").isNotNull())
-        .alias("latest"),
+        (F.struct("fetched_at", "page_id") == F.col("newest")).alias("latest"),
+    )
+    unfetched = wanted.join(newest.select("url"), "url", "left_anti").select(
+        "url",
+        F.lit(None).cast("long").alias("page_id"),
+        F.lit(None).cast("int").alias("status"),
+        F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.lit(False).alias("latest"),
     )
+    return flagged.unionByName(unfetched)
