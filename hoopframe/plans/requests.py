@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe import workspace
-from hoopframe.functions import types, urls
+from hoopframe.functions import clean, types, urls
 from hoopframe.operators import extract
+from hoopframe.plans import gamelog
 from hoopframe.sources import pages as page_source
 from hoopframe.sources import registry as registry_source
 from hoopframe.sources.tables import LOOKUPS, read_table
@@ -37,6 +38,15 @@ MAX_WIDE_COLUMNS = 1_000
 
 CELL_COLUMNS = ("player", "page_id", "row_pos", "col_pos", "column", "value")
 
+# The header names of a game-log page table in page order; the two blank headers
+# (home/away marker and game result) get their positional names.
+PAGE_GAMELOG_COLUMNS = (
+    "Rk", "G", "Date", "Age", "Tm", "Unnamed: 5", "Opp", "Unnamed: 7",
+    "GS", "MP", "FG%", "ORB", "STL", "BLK", "PTS", "+/-",
+)
+
+PAGE_FEATURE_COLUMNS = ("player", "page_id", "row_idx", "Date", "Opp", "FG%", "PTS", "Rest")
+
 
 # ----------------------------------------------------------------------------
 # Resolution
@@ -185,6 +195,34 @@ def game_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return requested_cells(spark, data_dir, urls.GAMELOG)
 
 
+def page_game_features_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the feature table computed from the stored pages themselves.
+
+    For every resolved requested player, the latest fetch of the season-2025
+    game-log page is read by header name and prepared exactly as the stored
+    game-log rows are: missing cells become '0', rows whose GS is Inactive or
+    Did Not Dress go, the unused columns are dropped, Date is parsed (a bad
+    date fails the job), Rest and row_idx follow page order and Opp is
+    encoded.  One page is one table, so the windows are keyed by page.
+    """
+    base = out_dir or workspace.run_dir(spark, "page_game_features")
+    keys = ["player", "page_id"]
+    tables = requested_tables(spark, data_dir, urls.GAMELOG, f"{base}/tables").filter("found")
+    rows = extract.named_columns(tables.select(*keys, "columns", "rows"), keys, list(PAGE_GAMELOG_COLUMNS))
+    features = gamelog.prepare_features(
+        rows,
+        drop=clean.PAGE_DROP_COLUMNS,
+        renames=clean.PAGE_RENAMES,
+        keys=("page_id",),
+        order_by=("row_pos",),
+        status_column="GS",
+        date_column="Date",
+        opponent_column="Opp",
+        fill_columns=PAGE_GAMELOG_COLUMNS,
+    )
+    return workspace.materialize(features.select(*PAGE_FEATURE_COLUMNS), f"{base}/features")
+
+
 def splits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the splits cells (season 2024 page) of every resolved requested player."""
     path = out_dir or workspace.run_dir(spark, "splits")

@@ -136,6 +136,17 @@ def test_game_logs_take_latest_fetch(spark, data):
     assert {r["page_id"] for r in cells.collect()} == {2}
 
 
+def test_page_game_features(spark, data, tmp_path):
+    got = requests.page_game_features_job(spark, data, str(tmp_path / "features"))
+    assert got.columns == ["player", "page_id", "row_idx", "Date", "Opp", "FG%", "PTS", "Rest"]
+    rows = sorted(tuple(r) for r in got.collect())
+    # The Inactive game is dropped; POR and UTA are teams 25 and 29; the page has no FG% column.
+    assert rows == [
+        ("ada", 2, 0, dt.date(2024, 10, 23), "25", "0", "17", 0.0),
+        ("ada", 2, 1, dt.date(2024, 10, 25), "29", "0", "20", 2.0),
+    ]
+
+
 def test_splits_and_player_splits(spark, data, tmp_path):
     cells = requests.splits_job(spark, data, str(tmp_path / "splits")).collect()
     by_player = {}
