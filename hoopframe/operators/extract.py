@@ -85,6 +85,7 @@ def extract_tables(
     target_id: Column | str,
     drop_first_over_header: Column | bool = False,
     keep_html: bool = False,
+    spread_input: bool = True,
 ) -> DataFrame:
     """Locate and flatten one table per page.
 
@@ -94,19 +95,25 @@ def extract_tables(
     page's first ``over_header`` row is removed before the table is read.
     The result adds the fields of ``RESULT_FIELDS``; ``rows`` holds the data
     rows in page order and ``columns`` their names.
+
+    With ``spread_input`` (for pages read straight from storage) an input
+    that arrives in fewer partitions than cores is spread over all of them
+    first.  Pass False when ``pages`` comes out of a shuffle (an aggregate or
+    a shuffle join): it already has the shuffle's partitions, and asking a
+    shuffled plan for its partitioning would run the shuffle twice.
     """
     shipping.ship_library()
     target = F.lit(target_id) if isinstance(target_id, str) else target_id
     drop = F.lit(drop_first_over_header) if isinstance(drop_first_over_header, bool) else drop_first_over_header
     passthrough = [f for f in pages.schema.fields if f.name != "html"]
-    src = spread(
-        pages.select(
-            *[F.col(f.name) for f in passthrough],
-            F.col("html"),
-            target.cast("string").alias("_target_id"),
-            drop.cast("boolean").alias("_drop_over"),
-        )
+    src = pages.select(
+        *[F.col(f.name) for f in passthrough],
+        F.col("html"),
+        target.cast("string").alias("_target_id"),
+        drop.cast("boolean").alias("_drop_over"),
     )
+    if spread_input:
+        src = spread(src)
     schema_fields = list(passthrough)
     if keep_html:
         schema_fields.append(T.StructField("html", T.StringType(), True))

@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` round-robin repartitioned when it has fewer partitions than cores."""
+    """``df`` round-robin repartitioned when it has fewer partitions than cores.
+
+    Use it on data read straight from storage (scans, filters, projections):
+    reading the partition count of such a plan runs nothing.  For a plan
+    with a shuffle, adaptive execution would run the shuffle to answer.
+    """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

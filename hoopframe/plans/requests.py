@@ -157,7 +157,8 @@ def fetch_and_extract(requests: DataFrame, pages: DataFrame, kind: str, n_urls:
     joined = latest_requested(requests, pages, n_urls).withColumn("has_body", F.col("html").isNotNull())
     usable = (F.col("status") == 200) & F.col("has_body")
     target = F.when(usable, F.lit(urls.TABLE_IDS[kind]))
-    return extract.extract_tables(joined, target, kind == urls.SPLITS)
+    # The latest fetches come out of an aggregate, already spread over its shuffle partitions.
+    return extract.extract_tables(joined, target, kind == urls.SPLITS, spread_input=False)
 
 
 def page_requests(resolved: DataFrame, kind: str) -> DataFrame:
