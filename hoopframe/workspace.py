@@ -2,8 +2,9 @@
 
 Jobs write results under the shared folder the cluster names in
 ``spark.checkpoint.dir``.  Each call gets its own sub-folder, so reruns never
-overwrite or delete anything another run made.  Only when the setting is
-absent (a local session) does the library pick a fresh local folder itself.
+overwrite or delete anything another run made.  Only a local session
+without the setting gets a fresh local folder; on a cluster the setting is
+required, because a machine-local folder is not visible to the executors.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder on shared storage: jobs write their tables there"
+            )
         # Local sessions only: nothing is configured, so take a private folder once.
         path = _LOCAL_FALLBACK.setdefault("dir", tempfile.mkdtemp(prefix="hoopframe-"))
         spark.conf.set("spark.checkpoint.dir", path)
