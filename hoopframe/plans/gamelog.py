@@ -3,12 +3,12 @@
 The stored table holds one row per game-log table row, keyed by
 ``(feed_id, row_pos)``; a feed is one extracted table and ``row_pos`` its
 page order.  Rows sharing that key are copies, so every job first projects
-the columns it needs and then drops exact repeats: the shuffle carries only
-those columns.  Jobs with per-table windows hash-partition by ``feed_id``
-once; the de-duplication and the window then share that partitioning, so
-the whole job has a single exchange.  A feed is one season of one player, so
-no partition grows beyond one table even when one player owns a large share
-of all rows.
+the columns it needs and then drops exact repeats with partial aggregation:
+copies are removed in the task that read them, before any shuffle, so even a
+feed delivered very many times never gathers its copies in one task.  Jobs
+with per-table windows then hash-partition the distinct rows by ``feed_id``;
+a feed is one page table of one player-season, so no window partition grows
+beyond one table even when one player owns a large share of all rows.
 """
 
 from __future__ import annotations
@@ -41,9 +41,8 @@ def distinct_rows(spark: SparkSession, data_dir: str, columns: tuple[str, ...])
 
 
 def rows_by_table(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
-    """Projected distinct rows, hash-partitioned by table for the per-table windows."""
-    rows = read_table(spark, data_dir, GAMELOG_ROWS).select(*columns)
-    return rows.repartition(*TABLE_KEYS).distinct()
+    """Projected distinct rows for the per-table windows (which partition them by table)."""
+    return distinct_rows(spark, data_dir, columns)
 
 
 # ----------------------------------------------------------------------------

@@ -7,11 +7,16 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_feature_job_is_native_with_one_exchange(spark, small_dir):
+def test_feature_job_is_native_and_removes_copies_before_shuffling(spark, small_dir):
     plan = plan_text(gamelog.game_features_frame(spark, small_dir))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInArrow" not in plan
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "Window" in plan
+    lines = [line.strip(" +-:") for line in plan.splitlines()]
+    steps = [line.split("(")[0].split(" ")[0] for line in lines if line.startswith(("Exchange", "HashAggregate", "Window"))]
+    # Top down: the windows over the distinct rows partitioned by table, the final
+    # de-duplication, the exchange of the copies, and the map-side partial de-duplication.
+    assert steps == ["Window", "Exchange", "HashAggregate", "Exchange", "HashAggregate"]
+    by_table = [line for line in lines if line.startswith("Exchange hashpartitioning(feed_id#")]
+    assert len(by_table) == 1 and by_table[0].split(",")[1].strip(" )").isdigit()
 
 
 def test_feature_scan_reads_only_needed_columns(spark, small_dir):
