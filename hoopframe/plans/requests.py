@@ -264,8 +264,8 @@ def _wide_names(names: list[str], reserved: set[str]) -> dict[str, str]:
     return out
 
 
-def splits_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Splits rows as one typed wide table across all players.
+def typed_wide_tables(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The requested tables of one page kind as one typed wide table across all players.
 
     Columns are the union of the page headers, ordered by their first
     position and then by name, each cast to the type inferred over all of its
@@ -273,9 +273,9 @@ def splits_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
     are read straight from the extracted row arrays by header name, so no
     pivot shuffle is needed.
     """
-    base = workspace.run_dir(spark, "splits_wide")
+    base = workspace.run_dir(spark, f"{kind}_wide")
     keys = ["player", "page_id"]
-    tables = requested_tables(spark, data_dir, urls.SPLITS).filter("found").select(*keys, "columns", "rows")
+    tables = requested_tables(spark, data_dir, kind, base).filter("found").select(*keys, "columns", "rows")
     tables = workspace.materialize(tables, f"{base}/tables")
     cells = extract.table_cells(tables, keys)
     summary = types.infer_cell_types(cells).join(
@@ -283,7 +283,7 @@ def splits_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     info = summary.orderBy("first_pos", "column").limit(MAX_WIDE_COLUMNS + 1).collect()
     if len(info) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"splits tables have more than {MAX_WIDE_COLUMNS} distinct columns; declare a schema")
+        raise ValueError(f"{kind} tables have more than {MAX_WIDE_COLUMNS} distinct columns; declare a schema")
     names = [r["column"] for r in info]
     chosen = {r["column"]: r["type"] for r in info}
     out_names = _wide_names(names, set(keys + ["row_pos"]))
@@ -293,6 +293,21 @@ def splits_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def splits_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits rows (season 2024 page) of every requested player as one typed wide table."""
+    return typed_wide_tables(spark, data_dir, urls.SPLITS)
+
+
+def game_logs_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game-log rows (season 2025 page) of every requested player as one typed wide table.
+
+    This is the typed table a single-player game-log fetch returns, for all
+    requested players at once: Rk and G are whole numbers, and a column
+    holding status text on missed games stays text.
+    """
+    return typed_wide_tables(spark, data_dir, urls.GAMELOG)
+
+
 def page_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested page URLs matched to all their stored fetches, flagging the latest.
 

@@ -186,6 +186,16 @@ def test_splits_wide_types_and_union_of_headers(spark, data):
     assert len(rows) == 6
 
 
+def test_game_logs_wide_types(spark, data):
+    wide = requests.game_logs_wide_job(spark, data)
+    types_ = dict(wide.dtypes)
+    assert wide.columns == ["player", "page_id", "row_pos", "Rk", "G", "Date", "Unnamed: 3", "Opp", "GS", "PTS"]
+    # Rk is whole numbers; G has a blank cell on the missed game; GS holds status text.
+    assert types_["Rk"] == "bigint" and types_["G"] == "bigint" and types_["GS"] == "string"
+    rows = {r["row_pos"]: r for r in wide.collect()}
+    assert rows[0]["Rk"] == 1 and rows[2]["G"] is None and rows[2]["GS"] == "Inactive" and rows[0]["Unnamed: 3"] == "@"
+
+
 def test_splits_column_types(spark, data):
     got = {r["column"]: (r["type"], r["n_cells"], r["n_missing"]) for r in requests.splits_column_types_job(spark, data).collect()}
     assert got == {"Split": ("string", 6, 2), "Value": ("string", 6, 0), "G": ("bigint", 6, 0), "PTS": ("bigint", 6, 0)}
