@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from hoopframe.plans import pages, requests
+from hoopframe.sources import pages as page_source
 
 T0 = dt.datetime(2025, 3, 1)
 BASE = "https://stats.example.test/players/a"
@@ -88,6 +89,24 @@ def test_latest_snapshot(spark, data):
     assert len(got) == 8
 
 
+def test_latest_snapshot_and_page_scan_agree_beyond_broadcast_size(spark, data, monkeypatch):
+    def snapshot():
+        return sorted(tuple(r) for r in pages.latest_snapshot_job(spark, data).collect())
+
+    def scan():
+        return sorted(tuple(r) for r in requests.page_scan_job(spark, data).collect())
+
+    def game_logs():
+        return sorted(tuple(r) for r in requests.game_logs_job(spark, data).collect())
+
+    broadcast = (snapshot(), scan(), game_logs())
+    # With no id set small enough to broadcast, the aggregate and shuffle-join plans run instead.
+    monkeypatch.setattr(page_source, "BROADCAST_MAX_IDS", -1)
+    monkeypatch.setattr(requests, "BROADCAST_MAX_URLS", -1)
+    assert (snapshot(), scan(), game_logs()) == broadcast
+    assert len(broadcast[0]) == 8 and len(broadcast[2]) > 0
+
+
 def test_table_by_id_and_headers(spark, data):
     found = {r["page_id"]: (r["found"], r["table_id"], r["n_body_rows"]) for r in pages.table_by_id_job(spark, data).collect()}
     assert found[1] == (True, "pgl_basic", 3)
