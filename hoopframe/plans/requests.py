@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from hoopframe import workspace
 from hoopframe.functions import clean, types, urls
 from hoopframe.operators import extract
+from hoopframe.operators.partitioning import spread
 from hoopframe.plans import gamelog
 from hoopframe.sources import pages as page_source
 from hoopframe.sources import registry as registry_source
@@ -136,29 +137,39 @@ def page_urls_job(
 def latest_requested(requests: DataFrame, pages: DataFrame, n_urls: int | None = None) -> DataFrame:
     """Requests (with a ``url`` column) left-joined to the latest fetch of their URL.
 
-    With a request set of counted, bounded size, the requests are the
-    broadcast side: the fetch history is pruned to requested URLs where it
-    is read, and the latest fetches (page bodies included) are joined to the
-    requests without another shuffle.  Requests without any fetch are added
-    back by an anti-join on URLs only.  Larger request sets use shuffle joins.
+    ``pages`` is the stored fetch history as read.  With a request set of
+    counted, bounded size, nothing but small sets is broadcast and no page
+    body is shuffled: the history is pruned to requested URLs where it is
+    read, the newest fetch of each URL is found from the metadata columns
+    and picked by a broadcast of its ids, and the requests are joined as a
+    broadcast.  Exact copies of a newest fetch stay in the result; callers
+    remove them on their small per-page results.  Requests without any fetch
+    are added back by an anti-join on URLs only.  Larger request sets use the
+    shuffle plans, which give no copies.
     """
-    wanted = requests.select("url").distinct()
     if n_urls is None or n_urls > BROADCAST_MAX_URLS:
         return requests.join(page_source.latest_snapshot(pages), "url", "left")
-    pruned = pages.join(F.broadcast(wanted), "url", "left_semi")
-    latest = page_source.latest_snapshot(pruned, max_urls=n_urls)
-    fetched = latest.join(F.broadcast(requests), "url")
+    wanted = requests.select("url").distinct()
+    # Stored pages arriving in fewer read splits than cores are spread before parsing.
+    pruned = spread(pages).join(F.broadcast(wanted), "url", "left_semi")
+    # At most one id per requested URL, so the id set is bounded by the counted requests.
+    newest = page_source.newest_fetch_rows(pruned, page_source.newest_fetch_ids(pruned))
+    fetched = newest.join(F.broadcast(requests), "url")
     unfetched = requests.join(pruned.select("url"), "url", "left_anti")
     return fetched.unionByName(unfetched, allowMissingColumns=True)
 
 
 def fetch_and_extract(requests: DataFrame, pages: DataFrame, kind: str, n_urls: int | None = None) -> DataFrame:
-    """The latest fetch of each request with its extracted table (no table when unusable)."""
+    """The latest fetch of each request with its extracted table (no table when unusable).
+
+    Pages are parsed in the tasks that read them; exact copies of a fetch are
+    removed afterwards, on the extracted tables rather than the page bodies.
+    """
     joined = latest_requested(requests, pages, n_urls).withColumn("has_body", F.col("html").isNotNull())
     usable = (F.col("status") == 200) & F.col("has_body")
     target = F.when(usable, F.lit(urls.TABLE_IDS[kind]))
-    # The latest fetches come out of an aggregate, already spread over its shuffle partitions.
-    return extract.extract_tables(joined, target, kind == urls.SPLITS, spread_input=False)
+    tables = extract.extract_tables(joined, target, kind == urls.SPLITS, spread_input=False)
+    return tables.distinct()
 
 
 def page_requests(resolved: DataFrame, kind: str) -> DataFrame:

@@ -44,6 +44,15 @@ def newest_fetch_ids(pages: DataFrame) -> DataFrame:
     )
 
 
+def newest_fetch_rows(pages: DataFrame, ids: DataFrame) -> DataFrame:
+    """The fetch rows whose page_id is in ``ids``, exact copies included.
+
+    ``ids`` must be of checked, bounded size: it is broadcast, so the rows
+    are picked where the table is read and no body is shuffled.
+    """
+    return pages.join(F.broadcast(ids), "page_id", "left_semi")
+
+
 def latest_snapshot(pages: DataFrame, max_urls: int | None = None) -> DataFrame:
     """The newest fetch of each URL (greatest fetched_at, then page_id), whatever its status.
 
@@ -59,7 +68,7 @@ def latest_snapshot(pages: DataFrame, max_urls: int | None = None) -> DataFrame:
     ids = newest_fetch_ids(pages)
     n_ids = max_urls if max_urls is not None else ids.count()
     if n_ids <= BROADCAST_MAX_IDS:
-        newest = pages.join(F.broadcast(ids), "page_id", "left_semi")
+        newest = newest_fetch_rows(pages, ids)
         return newest.select("url", "page_id", "status", "fetched_at", "html").distinct()
     newest = F.max(F.struct("fetched_at", "page_id", "status", "html"))
     return pages.groupBy("url").agg(newest.alias("n")).select(
