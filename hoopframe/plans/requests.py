@@ -4,12 +4,14 @@ The flow for every page kind is the same:
 
 1. Resolve each distinct requested name against the registry (exact match)
    and form its page URL.
-2. Take the latest fetch of each requested URL.  When the set of requested
-   URLs is known to be small it is broadcast to filter the fetch history
-   where it is read; the latest fetch is then an aggregate with map-side
-   combining, so a URL fetched many times ships one body per task.
-3. Run the extraction job on usable fetches (status 200 with a body) and
-   explode the located table into cells.
+2. Take the latest fetch of each requested URL.  When the counted request
+   set is small enough it is broadcast to prune the fetch history where it
+   is read, the newest fetch per URL is found from the metadata columns and
+   picked by a broadcast of its ids, and the requests join as a broadcast:
+   no page body is shuffled.  Larger request sets use shuffle plans.
+3. Run the extraction job on usable fetches (status 200 with a body) in the
+   tasks that read them, remove exact fetch copies on the extracted tables
+   and explode the located table into cells.
 
 Names that resolve to nothing, URLs never fetched, bad statuses and pages
 without a table give no rows here; ``missing_requests_job`` explains them.
