@@ -35,3 +35,37 @@ def test_extraction_has_one_python_stage_and_pushed_filters(spark, small_dir):
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line][0]
     for f in ("EqualTo(status,200)", "IsNotNull(html)", "StringContains(url,/gamelog/)"):
         assert f in pushed
+
+
+def ancestors(plan: str, line_index: int) -> list[str]:
+    """Operator lines above ``line_index`` in the plan tree, nearest first."""
+    lines = plan.splitlines()
+
+    def depth(line):
+        return next((i for i, ch in enumerate(line) if ch.isalpha()), len(line))
+
+    out, current = [], depth(lines[line_index])
+    for line in reversed(lines[:line_index]):
+        if depth(line) < current:
+            out.append(line.strip(" +-:"))
+            current = depth(line)
+    return out
+
+
+def test_requested_pages_are_parsed_without_shuffling_bodies(spark, small_dir):
+    from hoopframe.plans import requests
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        plan = plan_text(requests.game_logs_job(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    lines = plan.splitlines()
+    body_scans = [i for i, line in enumerate(lines) if "FileScan" in line and "html#" in line]
+    assert len(body_scans) == 1
+    path = ancestors(plan, body_scans[0])
+    upto = next(i for i, op in enumerate(path) if op.startswith("MapInArrow"))
+    between = path[:upto]
+    # Only broadcast joins and, for inputs in few read splits, a round-robin spread.
+    assert not [op for op in between if "hashpartitioning" in op or "Aggregate" in op or op.startswith("Sort")]
+    assert any(op.startswith("BroadcastHashJoin") for op in between)
