@@ -3,7 +3,8 @@
 An Aho-Corasick automaton holds all pieces.  One pass over a chunk of text
 yields, at each position, every piece that ends there, from the longest on:
 the automaton's output links.  Each of them offers a way to reach the position
-from the piece's start, and the best allowed one is kept (Viterbi).
+from the piece's start, and the best allowed one is kept (Viterbi).  In a BPE
+model one way at most is allowed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hoopframe.llm.pieces import BLANK, MEMORY, PieceModel, model_path
+from hoopframe.llm.pieces import BLANK, BPE, MEMORY, PieceModel, model_path
 from hoopframe.operators.partitioning import spread
 from hoopframe.sources.tables import read_table
 
@@ -33,19 +34,31 @@ class PieceEncoder:
         self.seen: dict[str, bytes] = {}
 
     def _best_path(self, chunk: str) -> list[int]:
-        follows, known, n = self.model.follows, self.model.pairs.get, len(chunk)
-        best: list[float | None] = [0.0] + [None] * n
-        last, sizes = [-1] * (n + 1), [0] * (n + 1)
-        for end, (piece, size, score) in self.automaton.iter(chunk):
-            end += 1
-            start = end - size
-            before, now = best[start], best[end]
-            if before is None or (now is not None and before + score <= now):
-                continue
-            # Most pairs have been met, and looking them up here saves a call.
-            allowed = known(last[start] << 32 | piece)
-            if allowed or (allowed is None and follows(last[start], piece)):
-                best[end], last[end], sizes[end] = before + score, piece, size
+        known, follows, many = self.model.pairs.get, self.model.follows, self.model.many
+        n = len(chunk)
+        # The last piece on the way to each position, and its length; None: not reached.
+        last: list[int | None] = [-1] + [None] * n
+        sizes = [0] * (n + 1)
+        if self.model.kind == BPE:
+            # Only one way is allowed, so the first one found is the best.
+            for end, (piece, size, _) in self.automaton.iter(chunk):
+                end += 1
+                if last[end] is not None:
+                    continue
+                before = last[end - size]
+                if before is None:
+                    continue
+                # Most pairs have been met, and looking them up here saves a call.
+                allowed = known(before * many + piece)
+                if allowed or (allowed is None and follows(before, piece)):
+                    last[end], sizes[end] = piece, size
+        else:
+            best = [0.0] + [float("-inf")] * n
+            for end, (piece, size, score) in self.automaton.iter(chunk):
+                end += 1
+                score += best[end - size]
+                if score > best[end]:
+                    best[end], last[end], sizes[end] = score, piece, size
         out = []
         while n:
             out.append(last[n])

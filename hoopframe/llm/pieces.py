@@ -2,8 +2,9 @@
 
 A text becomes ``▁`` for each blank, with one more in front, and is cut into
 chunks at whose borders every segmentation has a border too: before a ``▁``
-that follows another character, and around line breaks.  Chunks repeat, so
-callers keep what they have found out about one.
+that follows another character, around line breaks, and between words and the
+signs after them.  Chunks repeat, so callers keep what they have found out
+about one.
 
 Within a chunk the two kinds of model differ only in what they ask of a piece
 that follows another:
@@ -55,16 +56,29 @@ class PieceModel:
             raise ValueError("every character of a piece must be a piece itself")
         if any(BLANK in p.lstrip(BLANK) or ("\n" in p and p != "\n") for p in self.ids):
             raise ValueError("no piece may span two words or lines")
+        self._chunk = self._chunk_pattern()
         self.longest = max(map(len, self.ids))
+        self.many = len(proto.pieces)
         self.pairs: dict[int, bool] = {}
         self._edges = {k: self._edge(p) for p, k in self.ids.items()} if self.kind == BPE else {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"pairs": {}}
 
+    def _chunk_pattern(self) -> re.Pattern:
+        """Cuts texts at blanks, at line breaks, and after letters that no piece continues with a sign."""
+        pairs = {p[k : k + 2] for p in self.ids for k in range(len(p) - 1)}
+        # Letters that do go on with a sign count as signs, and so do letters that go on with those.
+        signs = {"_"}
+        while more := {a for a, b in pairs if a.isalnum() and a not in signs and (b in signs or not b.isalnum())}:
+            signs |= more
+        odd = re.escape("".join(sorted(signs)))
+        sign, letter = rf"(?:[^\w▁\n]|[{odd}])", rf"[^\W{odd}]"
+        return re.compile(rf"▁*{sign}*{letter}+|▁*{sign}+|▁+|\n")
+
     def chunks(self, text: str) -> list[str]:
         """Joined, they are the text with its blanks marked."""
-        return re.findall(r"▁*[^▁\n]+|▁+|\n", BLANK + text.replace(" ", BLANK)) if text else []
+        return self._chunk.findall(BLANK + text.replace(" ", BLANK)) if text else []
 
     def _merges(self, text: str) -> Iterator[list[str]]:
         """The parts of a text after each merge: the best-ranked pair first, the left one of equals."""
@@ -104,7 +118,7 @@ class PieceModel:
         """Whether ``piece`` may come after ``before`` (-1: stand first)."""
         if self.kind == UNIGRAM:
             return True
-        key = before << 32 | piece
+        key = before * self.many + piece
         known = self.pairs.get(key)
         if known is None:
             known = self.pairs[key] = self._stay_apart(before, piece)
