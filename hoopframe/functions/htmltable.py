@@ -19,8 +19,10 @@ Rules, in order:
    of ``<th>`` cells.  Data rows are the body rows, then the footer rows.
 5. Cell text drops ``display:none`` content, ``<script>`` and ``<style>``;
    ``<br>`` and whitespace runs become one space; the text is trimmed and
-   empty text is None.  ``colspan``/``rowspan`` copy text into the covered
-   cells of the same section, and short rows are padded with None.
+   empty text is None.  Hidden cells and rows keep their place without text.
+   ``colspan``/``rowspan`` copy text into all covered cells of the same
+   section; a ``rowspan`` that reaches past the last row adds rows.  Short
+   rows are padded with None.
 6. Names: a single header row gives its texts, ``Unnamed: i`` where blank;
    several rows join their non-blank texts with ``_``; no header row gives
    ``0``, ``1``, ...  A repeated name gets ``.1``, ``.2``, ...
@@ -30,13 +32,13 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import takewhile
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SECTION_TAGS = ("thead", "tbody", "tfoot")
 CELL_TAGS = ("td", "th")
 TABLE_PARTS = frozenset(("table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption", "colgroup"))
 SKIPPED_TEXT_TAGS = frozenset(("script", "style", "template"))
-MAX_SPAN = 1000
 
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _SPACES = re.compile(r"\s+")
@@ -131,6 +133,12 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def parse_html_declaration(self, i):
+        # Browsers read every marked section, such as <![endif]>, as a comment.
+        if self.rawdata.startswith("<![", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
 
 def parse_html(html: str) -> Element:
     builder = _TreeBuilder()
@@ -143,21 +151,24 @@ def parse_html(html: str) -> Element:
 # Cells and rows
 
 
+def _hidden(element: Element) -> bool:
+    return bool(_HIDDEN_STYLE.search(element.attrs.get("style") or ""))
+
+
 def cell_text(cell: Element) -> str | None:
+    """The text of a cell; a hidden cell, or one in a hidden row, has none."""
+    if cell.parent is not None and cell.parent.tag == "tr" and _hidden(cell.parent):
+        return None
     parts: list[str] = []
-
-    def walk(node: Element) -> None:
-        for child in node.children:
-            if isinstance(child, str):
-                parts.append(child)
-            elif child.tag == "br":
-                parts.append(" ")
-            elif child.tag in SKIPPED_TEXT_TAGS or _HIDDEN_STYLE.search(child.attrs.get("style") or ""):
-                continue
-            else:
-                walk(child)
-
-    walk(cell)
+    stack: list = [cell]
+    while stack:
+        node = stack.pop()
+        if isinstance(node, str):
+            parts.append(node)
+        elif node.tag == "br":
+            parts.append(" ")
+        elif node.tag not in SKIPPED_TEXT_TAGS and not _hidden(node):
+            stack.extend(reversed(node.children))
     text = _SPACES.sub(" ", "".join(parts)).strip()
     return text or None
 
@@ -169,28 +180,40 @@ def _span(cell: Element, name: str) -> int:
     except ValueError:
         digits = re.match(r"\d+", raw)
         value = int(digits.group()) if digits else 1
-    return min(max(value, 1), MAX_SPAN)
+    return max(value, 1)
 
 
 def table_rows(table: Element) -> list[tuple[str, Element]]:
     """(section, tr) pairs of this table in document order, nested tables excluded."""
     rows: list[tuple[str, Element]] = []
-
-    def walk(node: Element, section: str) -> None:
-        for child in node.children:
-            if not isinstance(child, Element) or child.tag == "table":
-                continue
-            if child.tag == "tr":
-                rows.append((section, child))
-            elif child.tag in SECTION_TAGS:
-                walk(child, child.tag)
-            else:
-                walk(child, section)
-
-    walk(table, "tbody")
+    stack = [(child, "tbody") for child in reversed(table.children)]
+    while stack:
+        node, section = stack.pop()
+        if not isinstance(node, Element) or node.tag == "table":
+            continue
+        if node.tag == "tr":
+            rows.append((section, node))
+        else:
+            inner = node.tag if node.tag in SECTION_TAGS else section
+            stack.extend((child, inner) for child in reversed(node.children))
     return rows
 
 
+def _header_rows(sections: dict[str, list[Element]]) -> list[Element]:
+    """The rows of the table's head, else the leading body rows made only of header cells."""
+    if sections["thead"]:
+        return sections["thead"]
+    leading = takewhile(lambda tr: row_cells(tr) and all(c.tag == "th" for c in row_cells(tr)), sections["tbody"])
+    return list(leading)
+
+
+def _sections(table: Element) -> dict[str, list[Element]]:
+    sections: dict[str, list[Element]] = {"thead": [], "tbody": [], "tfoot": []}
+    for section, tr in table_rows(table):
+        sections[section].append(tr)
+    return sections
+
+
 def row_cells(tr: Element) -> list[Element]:
     return [c for c in tr.children if isinstance(c, Element) and c.tag in CELL_TAGS]
 
@@ -273,14 +296,15 @@ def _owner_table(element: Element) -> Element | None:
     return node
 
 
-def extract_page(html: str, target_id: str, drop_first_over_header: bool = False) -> dict:
+def extract_page(html: str, target_id: str, drop_first_over_header: bool = False, cells: bool = True) -> dict:
     """Everything the extraction job reports about one page.
 
     Returns a dict with ``found``, ``table_id``, ``n_body_rows`` (rows in the
     body and footer before any removal), ``removed`` (page-wide ``thead``
     rows), ``kept_rows``, ``had_over``, ``own`` (the first ``over_header``
-    row belonged to the target table), ``header_levels``, ``columns`` and
-    ``rows`` (lists of cell texts, rectangular).
+    row belonged to the target table), ``header_levels`` (header rows left
+    once that row is removed), ``columns`` and ``rows`` (lists of cell texts,
+    rectangular).  Without ``cells`` the last two stay empty.
     """
     root = parse_html(html)
     elements = list(root.iter())
@@ -299,6 +323,7 @@ def extract_page(html: str, target_id: str, drop_first_over_header: bool = False
     own = over is not None and table is not None and _owner_table(over) is table
     if drop_first_over_header and over is not None:
         over.detach()
+    header_levels = len(_header_rows(_sections(table))) if table is not None else 0
     for tr in repeated:
         tr.detach()
 
@@ -310,23 +335,20 @@ def extract_page(html: str, target_id: str, drop_first_over_header: bool = False
         "kept_rows": 0,
         "had_over": over is not None,
         "own": own,
-        "header_levels": 0,
+        "header_levels": header_levels,
         "columns": [],
         "rows": [],
     }
     if table is None:
         return result
 
-    sections: dict[str, list[Element]] = {"thead": [], "tbody": [], "tfoot": []}
-    for section, tr in table_rows(table):
-        sections[section].append(tr)
+    sections = _sections(table)
     result["kept_rows"] = len(sections["tbody"]) + len(sections["tfoot"])
+    if not cells:
+        return result
 
-    head = sections["thead"]
-    body = sections["tbody"]
-    if not head:
-        while body and row_cells(body[0]) and all(c.tag == "th" for c in row_cells(body[0])):
-            head.append(body.pop(0))
+    head = _header_rows(sections)
+    body = sections["tbody"] if sections["thead"] else sections["tbody"][len(head) :]
 
     def layout(trs_: list[Element]) -> list[list[str | None]]:
         return expand_spans(
@@ -336,7 +358,6 @@ def extract_page(html: str, target_id: str, drop_first_over_header: bool = False
     header = layout(head)
     data = layout(body) + layout(sections["tfoot"])
     width = max([len(r) for r in header] + [len(r) for r in data] + [0])
-    result["header_levels"] = len(header)
     result["columns"] = column_names(header, width)
     result["rows"] = [r + [None] * (width - len(r)) for r in data]
     return result

@@ -31,8 +31,7 @@ MISSING_TOKENS = (
 
 BOOLEAN_TEXTS = ("True", "False")
 
-# Up to 18 digits, so every accepted value fits a signed 64-bit integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 TYPE_ORDER = ("bigint", "double", "boolean", "string")
@@ -80,8 +79,13 @@ def infer_column_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return infer_cell_types(cells).select("column", "type", "n_missing")
 
 
-def infer_cell_types(cells: DataFrame, name_col: str = "column", value_col: str = "value") -> DataFrame:
-    """Types for a long table of cells grouped by column name: ``column, type, n_cells, n_missing``."""
+def infer_cell_types(
+    cells: DataFrame, name_col: str = "column", value_col: str = "value", more: Sequence[Column] = (), more_names: Sequence[str] = ()
+) -> DataFrame:
+    """Types for a long table of cells grouped by column name: ``column, type, n_cells, n_missing``.
+
+    Aggregates in ``more``, named by ``more_names``, are computed in the same pass.
+    """
     t = cell_traits(F.col(value_col))
     return cells.groupBy(name_col).agg(
         F.count(F.lit(1)).alias("n_cells"),
@@ -90,11 +94,13 @@ def infer_cell_types(cells: DataFrame, name_col: str = "column", value_col: str
         F.bool_and(t["int_ok"]).alias("_int"),
         F.bool_and(t["num_ok"]).alias("_num"),
         F.bool_and(t["bool_ok"]).alias("_bool"),
+        *[a.alias(n) for a, n in zip(more, more_names, strict=True)],
     ).select(
         F.col(name_col).alias("column"),
         type_from_traits(F.col("_present"), F.col("_int"), F.col("_num"), F.col("_bool")).alias("type"),
         "n_cells",
         "n_missing",
+        *more_names,
     )
 
 
@@ -102,8 +108,9 @@ def typed_cell(cell: Column, type_name: str) -> Column:
     """The value of a text cell under an inferred type; missing cells become NULL."""
     v = F.when(~is_missing(cell), without_commas(cell))
     if type_name == "bigint":
-        # The cast accepts an optional sign, so '+7' is 7.
-        return v.try_cast("bigint")
+        # The cast accepts an optional sign, so '+7' is 7.  A number beyond 64 bits ends the job.
+        too_large = F.raise_error(F.concat(F.lit("no 64-bit whole number: "), v)).cast("bigint")
+        return F.coalesce(v.try_cast("bigint"), F.when(v.isNotNull(), too_large))
     if type_name == "double":
         return v.try_cast("double")
     if type_name == "boolean":

@@ -14,6 +14,8 @@ results, so the HTML itself is never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,16 +57,18 @@ _NOTHING = {
 }
 
 
-def _page_reader(passthrough: list[str], keep_html: bool):
+def _page_reader(passthrough: list[str], keep_html: bool, fields: list[str]):
     """Build the function each task runs over its Arrow batches."""
 
+    cells = "rows" in fields or "columns" in fields
+
     def read_pages(batches):
         for batch in batches:
             html = batch.column("html").to_pylist()
             target = batch.column("_target_id").to_pylist()
             drop_over = batch.column("_drop_over").to_pylist()
             results = [
-                htmltable.extract_page(h, t, bool(d)) if h is not None and t is not None else _NOTHING
+                htmltable.extract_page(h, t, bool(d), cells) if h is not None and t is not None else _NOTHING
                 for h, t, d in zip(html, target, drop_over)
             ]
             arrays = [batch.column(name) for name in passthrough]
@@ -73,6 +77,8 @@ def _page_reader(passthrough: list[str], keep_html: bool):
                 arrays.append(batch.column("html"))
                 names.append("html")
             for name, arrow_type in _ARROW_RESULT:
+                if name not in fields:
+                    continue
                 arrays.append(pa.array([r[name] for r in results], type=arrow_type))
                 names.append(name)
             yield pa.RecordBatch.from_arrays(arrays, names=names)
@@ -86,6 +92,7 @@ def extract_tables(
     drop_first_over_header: Column | bool = False,
     keep_html: bool = False,
     spread_input: bool = True,
+    fields: Sequence[str] = tuple(f.name for f in RESULT_FIELDS),
 ) -> DataFrame:
     """Locate and flatten one table per page.
 
@@ -93,8 +100,9 @@ def extract_tables(
     ``target_id`` is the element id to look for (a literal or a per-page
     column, e.g. chosen by URL kind).  With ``drop_first_over_header`` the
     page's first ``over_header`` row is removed before the table is read.
-    The result adds the fields of ``RESULT_FIELDS``; ``rows`` holds the data
-    rows in page order and ``columns`` their names.
+    The result adds the fields of ``RESULT_FIELDS``, or those named in
+    ``fields``; ``rows`` holds the data rows in page order and ``columns``
+    their names.  Cells are not laid out if neither is asked for.
 
     With ``spread_input`` (for pages read straight from storage) an input
     that arrives in fewer partitions than cores is spread over all of them
@@ -117,8 +125,8 @@ def extract_tables(
     schema_fields = list(passthrough)
     if keep_html:
         schema_fields.append(T.StructField("html", T.StringType(), True))
-    schema = T.StructType(schema_fields + RESULT_FIELDS)
-    return src.mapInArrow(_page_reader([f.name for f in passthrough], keep_html), schema)
+    schema = T.StructType(schema_fields + [f for f in RESULT_FIELDS if f.name in fields])
+    return src.mapInArrow(_page_reader([f.name for f in passthrough], keep_html, list(fields)), schema)
 
 
 def table_cells(extracted: DataFrame, keys: list[str]) -> DataFrame:

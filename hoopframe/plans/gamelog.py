@@ -253,7 +253,7 @@ WITH cells AS (
 c AS (SELECT "column", (cell IS NULL OR cell IN ({_MISSING_SQL})) AS missing, replace(cell, ',', '') AS v FROM cells)
 SELECT "column",
   CASE WHEN count(*) FILTER (WHERE NOT missing) = 0 THEN 'double'
-       WHEN bool_and(missing OR regexp_full_match(v, '[+-]?[0-9]{{1,18}}')) THEN 'bigint'
+       WHEN bool_and(missing OR regexp_full_match(v, '[+-]?[0-9]+')) THEN 'bigint'
        WHEN bool_and(missing OR regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'
        WHEN bool_and(missing OR v IN ('True', 'False')) THEN 'boolean'
        ELSE 'string' END AS type,

@@ -1,59 +1,45 @@
-"""Predicting a player's points in a game from the prepared game-log features.
+"""Predicting a player's points in a game from what was known before it.
 
-Inputs per game come from the feature table and from the player's *earlier*
-games of the same table only (page order), so no game sees its own result:
-rest days, the encoded opponent, the mean and last value of points so far,
-the mean field-goal percentage so far and the number of earlier games.
-Games whose points cell is a status text (the player did not play) carry no
-label and are left out.
+The inputs are those of ``hoopframe.plans.games``: rest days, home or away, the
+opponent, and the means of earlier points by the player and against the
+opponent.  Each game counts once, however many stored tables list it.  The
+opponent has no order, so each one is an input of its own (one-hot).
 
 Rows are split by player: a fifth of the players, chosen by a hash of the
-name, are held out.  Splitting by table would leak, because refetched tables
-of one player repeat the same games.  The model is Spark ML's linear
-regression, fitted in one distributed pass over the training rows.
+name, are held out.  The model is Spark ML's linear regression, fitted in one
+distributed pass over the training rows.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopframe.plans import gamelog
+from hoopframe import workspace
+from hoopframe.plans import games
 
-INPUTS = ("rest", "opp_no", "prev_mean", "prev_last", "prev_fg", "n_prev")
+NUMBERS = ("Rest", "at_home", "pts_before", "opp_before", "first_game")
 HOLDOUT_BUCKETS = 5
 
 
-def _number(text: F.Column) -> F.Column:
-    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), text.try_cast("double"))
-
-
 def model_rows(features: DataFrame) -> DataFrame:
-    """Feature-table rows with model inputs, label ``points`` and ``split`` ('train' or 'test')."""
-    w = Window.partitionBy("feed_id").orderBy("row_idx")
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    points = _number(F.col("pts"))
-    fg = _number(F.col("fg_pct"))
-    rows = features.select(
-        "feed_id", "player", "season", "row_idx",
-        points.alias("points"),
-        F.greatest(F.least(F.col("Rest"), F.lit(10.0)), F.lit(-10.0)).alias("rest"),
-        F.coalesce(F.col("opp").try_cast("int"), F.lit(0)).cast("double").alias("opp_no"),
-        F.avg(points).over(earlier).alias("_mean"),
-        F.last(points, ignorenulls=True).over(earlier).alias("_last"),
-        F.avg(fg).over(earlier).alias("_fg"),
-        F.count(points).over(earlier).cast("double").alias("n_prev"),
-    )
+    """Rows of ``pregame_features`` with model inputs, label ``points`` and ``split`` ('train' or 'test').
+
+    Means that do not exist yet count as 0, and ``first_game`` marks them.
+    """
     bucket = F.pmod(F.xxhash64("player"), F.lit(HOLDOUT_BUCKETS))
-    return rows.filter(F.col("points").isNotNull()).select(
-        "feed_id", "player", "season", "row_idx", "points", "rest", "opp_no",
-        F.coalesce("_mean", F.lit(0.0)).alias("prev_mean"),
-        F.coalesce("_last", F.lit(0.0)).alias("prev_last"),
-        F.coalesce("_fg", F.lit(0.0)).alias("prev_fg"),
-        "n_prev",
+    return features.select(
+        *games.GAME,
+        "opp",
+        F.coalesce("Rest", F.lit(0.0)).alias("Rest"),
+        F.col("home").cast("double").alias("at_home"),
+        F.coalesce("pts_before", F.lit(0.0)).alias("pts_before"),
+        F.coalesce("opp_before", F.lit(0.0)).alias("opp_before"),
+        F.col("pts_before").isNull().cast("double").alias("first_game"),
+        F.col("pts").cast("double").alias("points"),
         F.when(bucket == 0, F.lit("test")).otherwise(F.lit("train")).alias("split"),
     )
 
@@ -62,7 +48,9 @@ def fit_points_model(rows: DataFrame):
     """Fit the pipeline on the training rows."""
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(INPUTS), outputCol="inputs"),
+            StringIndexer(inputCol="opp", outputCol="opp_index", handleInvalid="keep"),
+            OneHotEncoder(inputCol="opp_index", outputCol="opp_is"),
+            VectorAssembler(inputCols=[*NUMBERS, "opp_is"], outputCol="inputs"),
             LinearRegression(featuresCol="inputs", labelCol="points", regParam=0.01),
         ]
     )
@@ -70,12 +58,16 @@ def fit_points_model(rows: DataFrame):
 
 
 def points_predictions(features: DataFrame) -> DataFrame:
-    """``feed_id, player, season, row_idx, split, points, prediction`` for every labelled game."""
-    rows = model_rows(features)
-    model = fit_points_model(rows)
-    return model.transform(rows).select("feed_id", "player", "season", "row_idx", "split", "points", "prediction")
+    """``player, season, game_date, split, points, prediction`` for every game played.
+
+    The model rows are written once and read for fitting and for prediction.
+    """
+    path = workspace.run_dir(features.sparkSession, "points_model")
+    rows = workspace.materialize(model_rows(features), path)
+    return fit_points_model(rows).transform(rows).select(*games.GAME, "split", "points", "prediction")
 
 
 def points_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on the training players' games and predict points for every labelled game."""
-    return points_predictions(gamelog.game_features_frame(spark, data_dir))
+    """Fit on the training players' games and predict points for every game played."""
+    rows = games.read_table(spark, data_dir, games.GAMELOG_ROWS)
+    return points_predictions(games.pregame_features(games.merge_games(rows)))

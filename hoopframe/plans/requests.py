@@ -19,6 +19,9 @@ without a table give no rows here; ``missing_requests_job`` explains them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +39,6 @@ NOT_FOUND = "Player not found."
 # Requested URL sets up to this many rows are broadcast to prune the fetch history.
 BROADCAST_MAX_URLS = 500_000
 
-# A wide splits table with more distinct column names than this needs a declared schema.
-MAX_WIDE_COLUMNS = 1_000
-
 CELL_COLUMNS = ("player", "page_id", "row_pos", "col_pos", "column", "value")
 
 # The header names of a game-log page table in page order; the two blank headers
@@ -80,10 +80,11 @@ def resolve(names: DataFrame, registry: DataFrame, gamelog_season: int = 2025, s
     )
 
 
-def resolution_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolution_frame(spark: SparkSession, data_dir: str, seasons: Mapping[str, int] = MappingProxyType({})) -> DataFrame:
+    """The requested names with their URLs; ``seasons`` gives the season of a page kind where it is not the usual one."""
     names = requested_names(spark, data_dir)
     registry = registry_source.registry_frame(spark, data_dir)
-    return resolve(names, registry).select(
+    return resolve(names, registry, **{f"{kind}_season": season for kind, season in seasons.items()}).select(
         "player_name", "found", "url", "gamelog_url", "splits_url", "n_lookups"
     )
 
@@ -167,7 +168,11 @@ def fetch_and_extract(requests: DataFrame, pages: DataFrame, kind: str, n_urls:
     Pages are parsed in the tasks that read them; exact copies of a fetch are
     removed afterwards, on the extracted tables rather than the page bodies.
     """
-    joined = latest_requested(requests, pages, n_urls).withColumn("has_body", F.col("html").isNotNull())
+    return _usable_tables(latest_requested(requests, pages, n_urls), kind)
+
+
+def _usable_tables(fetches: DataFrame, kind: str) -> DataFrame:
+    joined = fetches.withColumn("has_body", F.col("html").isNotNull())
     usable = (F.col("status") == 200) & F.col("has_body")
     target = F.when(usable, F.lit(urls.TABLE_IDS[kind]))
     tables = extract.extract_tables(joined, target, kind == urls.SPLITS, spread_input=False)
@@ -185,28 +190,30 @@ def _count_urls(requests: DataFrame) -> int:
     return requests.count()
 
 
-def requested_tables(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None = None) -> DataFrame:
-    """Extracted tables of one page kind for all requested names.
+def requested_tables(
+    spark: SparkSession, data_dir: str, kind: str, out_dir: str | None = None, season: int | None = None
+) -> DataFrame:
+    """Extracted tables of one page kind and season for all requested names.
 
     The resolved requests are written first: they are small, the write cuts
     their lineage (the registry is decoded once), and their row count decides
     whether the URL set is broadcast.
     """
     base = out_dir or workspace.run_dir(spark, f"{kind}_requests")
-    resolved = workspace.materialize(resolution_frame(spark, data_dir), f"{base}/requests")
-    requests = page_requests(resolved, kind)
+    resolved = resolution_frame(spark, data_dir, {} if season is None else {kind: season})
+    requests = page_requests(workspace.materialize(resolved, f"{base}/requests"), kind)
     pages = page_source.load_pages(spark, data_dir)
     return fetch_and_extract(requests, pages, kind, _count_urls(requests))
 
 
-def requested_cells(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    tables = requested_tables(spark, data_dir, kind).filter("found")
+def requested_cells(spark: SparkSession, data_dir: str, kind: str, season: int | None = None) -> DataFrame:
+    tables = requested_tables(spark, data_dir, kind, season=season).filter("found")
     return extract.table_cells(tables, ["player", "page_id"]).select(*CELL_COLUMNS)
 
 
-def game_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Game-log cells (season 2025 page) of every resolved requested player."""
-    return requested_cells(spark, data_dir, urls.GAMELOG)
+def game_logs_job(spark: SparkSession, data_dir: str, season: int = 2025) -> DataFrame:
+    """Game-log cells of one season of every resolved requested player."""
+    return requested_cells(spark, data_dir, urls.GAMELOG, season)
 
 
 def page_game_features_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -237,24 +244,37 @@ def page_game_features_job(spark: SparkSession, data_dir: str, out_dir: str | No
     return workspace.materialize(features.select(*PAGE_FEATURE_COLUMNS), f"{base}/features")
 
 
-def splits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write and return the splits cells (season 2024 page) of every resolved requested player."""
+def splits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, season: int = 2024) -> DataFrame:
+    """Write and return the splits cells of one season of every resolved requested player."""
     path = out_dir or workspace.run_dir(spark, "splits")
-    return workspace.materialize(requested_cells(spark, data_dir, urls.SPLITS), path)
+    return workspace.materialize(requested_cells(spark, data_dir, urls.SPLITS, season), path)
 
 
-def player_splits_job(spark: SparkSession, data_dir: str, player: str = "") -> DataFrame:
-    """One player's splits cells, as a single fetch call would return them.
+def player_cells(spark: SparkSession, data_dir: str, player: str, kind: str, season: int) -> DataFrame:
+    """The cells of one player's table: ``row_pos, col_pos, column, value``.
 
-    Unknown names, missing pages, bad statuses and absent tables give no rows.
+    The player's page URL is looked up first, so the filter on it reaches the
+    scan of the fetch history and other pages are skipped there.  Unknown
+    names, missing pages, bad statuses and absent tables give no rows.
     """
-    name = spark.createDataFrame([(player,)], "player_name string")
-    registry = registry_source.registry_frame(spark, data_dir)
-    resolved = resolve(name, registry)
-    requests = page_requests(resolved, urls.SPLITS)
-    pages = page_source.load_pages(spark, data_dir)
-    tables = fetch_and_extract(requests, pages, urls.SPLITS, n_urls=1).filter("found")
-    return extract.table_cells(tables, ["player"]).select("row_pos", "col_pos", "column", "value")
+    entry = registry_source.registry_frame(spark, data_dir).filter(F.col("player") == player)
+    found = entry.select(urls.page_url(urls.url_stem(F.col("url")), kind, season)).first()
+    url = F.lit(found[0] if found else None).cast("string")
+    fetches = page_source.load_pages(spark, data_dir).filter(F.col("url") == url)
+    # One URL has one newest fetch, so the broadcast holds one id.
+    newest = page_source.newest_fetch_rows(fetches, page_source.newest_fetch_ids(fetches))
+    cells = extract.table_cells(_usable_tables(newest, kind).filter("found"), ["page_id"])
+    return cells.select("row_pos", "col_pos", "column", "value")
+
+
+def player_game_logs_job(spark: SparkSession, data_dir: str, player: str = "", season: int = 2025) -> DataFrame:
+    """One player's game-log cells, as a single fetch call would return them."""
+    return player_cells(spark, data_dir, player, urls.GAMELOG, season)
+
+
+def player_splits_job(spark: SparkSession, data_dir: str, player: str = "", season: int = 2024) -> DataFrame:
+    """One player's splits cells, as a single fetch call would return them."""
+    return player_cells(spark, data_dir, player, urls.SPLITS, season)
 
 
 def splits_column_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +297,9 @@ def _wide_names(names: list[str], reserved: set[str]) -> dict[str, str]:
     return out
 
 
-def typed_wide_tables(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def typed_wide_tables(
+    spark: SparkSession, data_dir: str, kind: str, season: int | None = None, schema: Mapping[str, str] | None = None
+) -> DataFrame:
     """The requested tables of one page kind as one typed wide table across all players.
 
     Columns are the union of the page headers, ordered by their first
@@ -285,40 +307,44 @@ def typed_wide_tables(spark: SparkSession, data_dir: str, kind: str) -> DataFram
     cells.  Only the per-column summary reaches the driver.  The wide rows
     are read straight from the extracted row arrays by header name, so no
     pivot shuffle is needed.
+
+    A declared ``schema`` (header names and types, in the wanted order) takes
+    the place of inference: pages are then read once and nothing is stored.
+    Headers that it does not name are left out.
     """
     base = workspace.run_dir(spark, f"{kind}_wide")
     keys = ["player", "page_id"]
-    tables = requested_tables(spark, data_dir, kind, base).filter("found").select(*keys, "columns", "rows")
-    tables = workspace.materialize(tables, f"{base}/tables")
-    cells = extract.table_cells(tables, keys)
-    summary = types.infer_cell_types(cells).join(
-        cells.groupBy("column").agg(F.min("col_pos").alias("first_pos")), "column"
-    )
-    info = summary.orderBy("first_pos", "column").limit(MAX_WIDE_COLUMNS + 1).collect()
-    if len(info) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"{kind} tables have more than {MAX_WIDE_COLUMNS} distinct columns; declare a schema")
-    names = [r["column"] for r in info]
-    chosen = {r["column"]: r["type"] for r in info}
+    tables = requested_tables(spark, data_dir, kind, base, season).filter("found").select(*keys, "columns", "rows")
+    if schema is None:
+        tables = workspace.materialize(tables, f"{base}/tables")
+        cells = extract.table_cells(tables, keys)
+        summary = types.infer_cell_types(cells, more=[F.min("col_pos")], more_names=["first_pos"])
+        schema = {r["column"]: r["type"] for r in summary.orderBy("first_pos", "column").collect()}
+    names = list(schema)
     out_names = _wide_names(names, set(keys + ["row_pos"]))
     rows = extract.data_rows(tables, keys)
     return rows.select(
-        *keys, "row_pos", *[types.typed_cell(extract.cell_under(n), chosen[n]).alias(out_names[n]) for n in names]
+        *keys, "row_pos", *[types.typed_cell(extract.cell_under(n), schema[n]).alias(out_names[n]) for n in names]
     )
 
 
-def splits_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Splits rows (season 2024 page) of every requested player as one typed wide table."""
-    return typed_wide_tables(spark, data_dir, urls.SPLITS)
+def splits_wide_job(
+    spark: SparkSession, data_dir: str, season: int = 2024, schema: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Splits rows of one season of every requested player as one typed wide table."""
+    return typed_wide_tables(spark, data_dir, urls.SPLITS, season, schema)
 
 
-def game_logs_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Game-log rows (season 2025 page) of every requested player as one typed wide table.
+def game_logs_wide_job(
+    spark: SparkSession, data_dir: str, season: int = 2025, schema: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Game-log rows of one season of every requested player as one typed wide table.
 
     This is the typed table a single-player game-log fetch returns, for all
     requested players at once: Rk and G are whole numbers, and a column
     holding status text on missed games stays text.
     """
-    return typed_wide_tables(spark, data_dir, urls.GAMELOG)
+    return typed_wide_tables(spark, data_dir, urls.GAMELOG, season, schema)
 
 
 def page_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,19 +61,18 @@ def latest_snapshot(pages: DataFrame, max_urls: int | None = None) -> DataFrame:
     bound already known to the caller, otherwise the ids are counted) it is
     broadcast, and the bodies of the newest fetches are picked where the
     table is read: no body is sorted or shuffled except the newest ones,
-    whose exact copies are then removed.  Beyond that size, one aggregate
-    keeps the newest fetch per URL with map-side combining, so a URL fetched
-    very often sends at most one body per task through the shuffle.
+    whose exact copies are then removed.  Beyond that size the ids are the
+    built side of a shuffled hash join: each body is shuffled once, by its id,
+    and none is sorted, so a URL fetched very often spreads over all tasks.
     """
     ids = newest_fetch_ids(pages)
     n_ids = max_urls if max_urls is not None else ids.count()
     if n_ids <= BROADCAST_MAX_IDS:
         newest = newest_fetch_rows(pages, ids)
         return newest.select("url", "page_id", "status", "fetched_at", "html").distinct()
-    newest = F.max(F.struct("fetched_at", "page_id", "status", "html"))
-    return pages.groupBy("url").agg(newest.alias("n")).select(
-        "url", "n.page_id", "n.status", "n.fetched_at", "n.html"
-    )
+    # Copies share a page_id, so the aggregate that removes them needs no second shuffle.
+    newest = pages.join(ids.hint("shuffle_hash"), "page_id", "left_semi")
+    return newest.select("url", "page_id", "status", "fetched_at", "html").distinct()
 
 
 def match_requests(requests: DataFrame, pages: DataFrame, max_urls: int | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
 """The points model beats the constant guess on held-out players."""
 
+import datetime
 import random
 
 from pyspark.sql import functions as F
 
-from hoopframe.plans import gamelog, model
+from hoopframe.plans import model
 
 
 def made_up_features(spark):
@@ -13,12 +14,16 @@ def made_up_features(spark):
     rng = random.Random(7)
     rows = []
     for p in range(60):
-        level = rng.uniform(4, 30)
+        level, total = rng.uniform(4, 30), 0
         for g in range(30):
             pts = max(0, round(level + rng.gauss(0, 3)))
-            status = "Did Not Play" if g % 11 == 5 else None
-            rows.append((p, f"player {p}", 2025, g, None, str(1 + p % 30), ".450", status or str(pts), 1.0 + g % 3))
-    return spark.createDataFrame(rows, "feed_id long, player string, season int, row_idx long, game_date date, opp string, fg_pct string, pts string, Rest double")
+            before = total / g if g else None
+            rows.append((f"player {p}", 2025, datetime.date(2025, 1, g + 1), str(1 + (p + g) % 30), g % 2 == 0, 1.0, before, None, pts))
+            total += pts
+    return spark.createDataFrame(
+        rows,
+        "player string, season int, game_date date, opp string, home boolean, Rest double, pts_before double, opp_before double, pts bigint",
+    )
 
 
 def rmse(df, column):
@@ -35,12 +40,6 @@ def test_held_out_error_beats_mean(spark):
     assert rmse(test, "prediction") < 0.8 * baseline
 
 
-def test_inputs_use_only_earlier_games(spark):
-    rows = model.model_rows(made_up_features(spark)).filter("feed_id = 0").orderBy("row_idx").collect()
-    assert rows[0]["n_prev"] == 0 and rows[0]["prev_mean"] == 0.0
-    assert rows[1]["prev_last"] == rows[0]["points"]
-
-
-def test_job_runs_on_stored_rows(spark, small_dir):
-    assert model.points_model_job(spark, small_dir).count() > 0
-    assert gamelog.game_features_frame(spark, small_dir).count() > 0
+def test_long_breaks_reach_the_model_as_they_are(spark):
+    rows = made_up_features(spark).withColumn("Rest", F.lit(45.0))
+    assert {r["Rest"] for r in model.model_rows(rows).select("Rest").collect()} == {45.0}
