@@ -10,18 +10,36 @@ model one way at most is allowed.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hoopframe import workspace
 from hoopframe.llm.pieces import BLANK, BPE, MEMORY, PieceModel, model_path
 from hoopframe.operators.partitioning import spread
 from hoopframe.sources.tables import read_table
 
 
+class _Met(dict):
+    """Results by chunk, found out when a chunk is first met."""
+
+    def __init__(self, find_out: Callable[[str], bytes]) -> None:
+        self.find_out = find_out
+
+    def __missing__(self, chunk: str) -> bytes:
+        found = self.find_out(chunk)
+        if len(self) >= MEMORY:
+            self.clear()
+        if len(chunk) < 64:
+            self[chunk] = found
+        return found
+
+
 class PieceEncoder:
     def __init__(self, model: PieceModel) -> None:
         import ahocorasick
@@ -31,7 +49,8 @@ class PieceEncoder:
         for piece, k in model.ids.items():
             self.automaton.add_word(piece, (k, len(piece), model.scores[k]))
         self.automaton.make_automaton()
-        self.seen: dict[str, bytes] = {}
+        self.letters = {p for p in model.ids if len(p) == 1}
+        self.seen = _Met(self._encode_chunk)
 
     def _best_path(self, chunk: str) -> list[int]:
         known, follows, many = self.model.pairs.get, self.model.follows, self.model.many
@@ -65,30 +84,20 @@ class PieceEncoder:
             n -= sizes[n]
         return out[::-1]
 
-    def _encode_chunk(self, chunk: str) -> list[int]:
+    def _encode_chunk(self, chunk: str) -> bytes:
         out: list[int] = []
-        for part in self.model.split_known(chunk):
+        for part in [chunk] if self.letters.issuperset(chunk) else self.model.split_known(chunk):
             if part not in self.model.ids and len(part) == 1:
                 out += self.model.byte_ids(part)
             elif self.model.merges_blanks(part):
                 out += self.model.merged(part)
             else:
                 out += self._best_path(part)
-        return out
+        return array("i", out).tobytes()
 
     def encode(self, text: str | None) -> array:
         """The ids of a text; NULL and empty texts have none."""
-        out = array("i")
-        for chunk in self.model.chunks(text or ""):
-            ids = self.seen.get(chunk)
-            if ids is None:
-                ids = array("i", self._encode_chunk(chunk)).tobytes()
-                if len(self.seen) >= MEMORY:
-                    self.seen.clear()
-                if len(chunk) < 64:
-                    self.seen[chunk] = ids
-            out.frombytes(ids)
-        return out
+        return array("i", b"".join(map(self.seen.__getitem__, self.model.chunks(text or ""))))
 
 
 def encode_texts(df: DataFrame, model_file: str | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -129,10 +138,19 @@ def decode_ids(df: DataFrame, model_file: str | None = None, ids: str = "ids", t
     others = [c for c in df.columns if c not in (text, ids)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last entry stands for ids that spell nothing.
+        nothing = max(spelled) + 1
+        table = pa.array([spelled.get(k, b"") for k in range(nothing + 1)], pa.binary())
         for batch in batches:
             texts = []
             for row in batch.column(ids):
-                data = b"".join([spelled.get(k, b"") for k in (row.values.to_pylist() if row.is_valid else ())])
+                data = b""
+                if row.is_valid and len(row.values):
+                    known = pc.fill_null(row.values, nothing).to_numpy()
+                    spelling = table.take(pa.array(np.where((known < 0) | (known > nothing), nothing, known)))
+                    # Arrow keeps the bytes of all pieces one after the other.
+                    _, ends, joined = spelling.buffers()
+                    data = joined.to_pybytes()[: np.frombuffer(ends, dtype=np.int32)[len(spelling)]] if joined else b""
                 texts.append(data.decode("utf-8", "replace").removeprefix(" "))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(texts, pa.string())], names=[*others, text])
 
@@ -144,6 +162,8 @@ def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids, restored`` for every stored document; ``restored`` says that decoding gave its text back."""
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     encoded = encode_texts(docs.withColumn("digest", F.sha2(F.replace(F.coalesce("text", F.lit("")), F.lit(BLANK), F.lit(" ")), 256)))
+    # Stored in between, so that an executor never holds the processes of both steps at once.
+    encoded = workspace.materialize(encoded, workspace.run_dir(spark, "piece_ids"))
     decoded = decode_ids(encoded.withColumn("kept_ids", F.col("ids")))
     return decoded.select(
         "doc_id", F.size("kept_ids").alias("n_tokens"), F.col("kept_ids").alias("ids"), (F.sha2("text", 256) == F.col("digest")).alias("restored")

@@ -24,8 +24,8 @@ from itertools import pairwise
 
 BLANK = "▁"
 UNIGRAM, BPE = 1, 2
-#: Chunks whose results a task keeps at a time.
-MEMORY = 400_000
+#: Chunks, and pairs of pieces, whose results a task keeps at a time.
+MEMORY = 200_000
 
 
 class PieceModel:
@@ -121,6 +121,8 @@ class PieceModel:
         key = before * self.many + piece
         known = self.pairs.get(key)
         if known is None:
+            if len(self.pairs) >= MEMORY:
+                self.pairs.clear()
             known = self.pairs[key] = self._stay_apart(before, piece)
         return known
 
