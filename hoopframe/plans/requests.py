@@ -32,7 +32,7 @@ from hoopframe.operators.partitioning import spread
 from hoopframe.plans import gamelog
 from hoopframe.sources import pages as page_source
 from hoopframe.sources import registry as registry_source
-from hoopframe.sources.tables import LOOKUPS, read_table
+from hoopframe.sources.tables import LOOKUPS, STAT_PAGES, read_table
 
 NOT_FOUND = "Player not found."
 
@@ -191,9 +191,9 @@ def _count_urls(requests: DataFrame) -> int:
 
 
 def requested_tables(
-    spark: SparkSession, data_dir: str, kind: str, out_dir: str | None = None, season: int | None = None
+    spark: SparkSession, data_dir: str, kind: str, out_dir: str | None = None, season: int | None = None, pages: str = STAT_PAGES
 ) -> DataFrame:
-    """Extracted tables of one page kind and season for all requested names.
+    """Extracted tables of one page kind and season for all requested names, from the stored fetches in ``pages``.
 
     The resolved requests are written first: they are small, the write cuts
     their lineage (the registry is decoded once), and their row count decides
@@ -202,8 +202,7 @@ def requested_tables(
     base = out_dir or workspace.run_dir(spark, f"{kind}_requests")
     resolved = resolution_frame(spark, data_dir, {} if season is None else {kind: season})
     requests = page_requests(workspace.materialize(resolved, f"{base}/requests"), kind)
-    pages = page_source.load_pages(spark, data_dir)
-    return fetch_and_extract(requests, pages, kind, _count_urls(requests))
+    return fetch_and_extract(requests, read_table(spark, data_dir, pages), kind, _count_urls(requests))
 
 
 def requested_cells(spark: SparkSession, data_dir: str, kind: str, season: int | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 REGISTRY_DOCS = "registry_docs"
 LOOKUPS = "lookups"
 STAT_PAGES = "stat_pages"
+SPLITS_PAGES = "splits_pages"
 GAMELOG_ROWS = "gamelog_rows"
 
 
