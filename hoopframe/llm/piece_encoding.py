@@ -61,16 +61,13 @@ class PieceEncoder:
         if self.model.kind == BPE:
             # Only one way is allowed, so the first one found is the best.
             for end, (piece, size, _) in self.automaton.iter(chunk):
-                end += 1
-                if last[end] is not None:
-                    continue
-                before = last[end - size]
-                if before is None:
+                before = last[end + 1 - size]
+                if before is None or last[end + 1] is not None:
                     continue
                 # Most pairs have been met, and looking them up here saves a call.
                 allowed = known(before * many + piece)
                 if allowed or (allowed is None and follows(before, piece)):
-                    last[end], sizes[end] = piece, size
+                    last[end + 1], sizes[end + 1] = piece, size
         else:
             best = [0.0] + [float("-inf")] * n
             for end, (piece, size, score) in self.automaton.iter(chunk):

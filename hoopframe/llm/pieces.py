@@ -74,7 +74,8 @@ class PieceModel:
             signs |= more
         odd = re.escape("".join(sorted(signs)))
         sign, letter = rf"(?:[^\w▁\n]|[{odd}])", rf"[^\W{odd}]"
-        return re.compile(rf"▁*{sign}*{letter}+|▁*{sign}+|▁+|\n")
+        # Most chunks are plain words, which the first form finds without trying signs.
+        return re.compile(rf"▁*{letter}+|▁*{sign}*{letter}+|▁*{sign}+|▁+|\n")
 
     def chunks(self, text: str) -> list[str]:
         """Joined, they are the text with its blanks marked."""
