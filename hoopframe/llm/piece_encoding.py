@@ -26,14 +26,20 @@ from hoopframe.sources.tables import read_table
 
 
 class _Met(dict):
-    """Results by chunk, found out when a chunk is first met."""
+    """Results by chunk, found out when a chunk is first met.
+
+    When half of the memory is full, its contents become the older half, from
+    which chunks come back when they are met again.  So frequent ones stay.
+    """
 
     def __init__(self, find_out: Callable[[str], bytes]) -> None:
         self.find_out = find_out
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        found = self.find_out(chunk)
-        if len(self) >= MEMORY:
+        found = self.older.get(chunk) or self.find_out(chunk)
+        if len(self) >= MEMORY // 2:
+            self.older = dict(self)
             self.clear()
         if len(chunk) < 64:
             self[chunk] = found
@@ -59,15 +65,19 @@ class PieceEncoder:
         last: list[int | None] = [-1] + [None] * n
         sizes = [0] * (n + 1)
         if self.model.kind == BPE:
-            # Only one way is allowed, so the first one found is the best.
+            # Only one way is allowed, so the first one found is the best, and the shorter pieces there can be passed over.
+            reached = -1
             for end, (piece, size, _) in self.automaton.iter(chunk):
+                if end == reached:
+                    continue
                 before = last[end + 1 - size]
-                if before is None or last[end + 1] is not None:
+                if before is None:
                     continue
                 # Most pairs have been met, and looking them up here saves a call.
                 allowed = known(before * many + piece)
                 if allowed or (allowed is None and follows(before, piece)):
                     last[end + 1], sizes[end + 1] = piece, size
+                    reached = end
         else:
             best = [0.0] + [float("-inf")] * n
             for end, (piece, size, score) in self.automaton.iter(chunk):
@@ -122,8 +132,8 @@ def encode_texts(df: DataFrame, model_file: str | None = None, text: str = "text
     return df.select(*others, text).mapInArrow(encode, schema)
 
 
-def decode_ids(df: DataFrame, model_file: str | None = None, ids: str = "ids", text: str = "text") -> DataFrame:
-    """``df`` with its ids column replaced by the text they spell.
+def decode_ids(df: DataFrame, model_file: str | None = None, ids: str = "ids", text: str = "text", keep_ids: bool = False) -> DataFrame:
+    """``df`` with its ids column replaced by the text they spell, or joined by it if ``keep_ids``.
 
     This restores encoded texts exactly, except that ``▁`` itself comes back
     as a blank, as the format has no other sign for it.  NULL ids give an empty
@@ -132,7 +142,7 @@ def decode_ids(df: DataFrame, model_file: str | None = None, ids: str = "ids", t
     """
     model = PieceModel(model_path(model_file))
     spelled = {k: t.replace(BLANK, " ").encode() for k, t in model.texts.items()} | {k: bytes([b]) for b, k in model.bytes.items()}
-    others = [c for c in df.columns if c not in (text, ids)]
+    others = [c for c in df.columns if c != text and (keep_ids or c != ids)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last entry stands for ids that spell nothing.
@@ -152,7 +162,7 @@ def decode_ids(df: DataFrame, model_file: str | None = None, ids: str = "ids", t
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(texts, pa.string())], names=[*others, text])
 
     schema = df.select(*others).schema.add(text, T.StringType())
-    return df.select(*others, ids).mapInArrow(decode, schema)
+    return df.select(*others, *([] if keep_ids else [ids])).mapInArrow(decode, schema)
 
 
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +171,5 @@ def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encode_texts(docs.withColumn("digest", F.sha2(F.replace(F.coalesce("text", F.lit("")), F.lit(BLANK), F.lit(" ")), 256)))
     # Stored in between, so that an executor never holds the processes of both steps at once.
     encoded = workspace.materialize(encoded, workspace.run_dir(spark, "piece_ids"))
-    decoded = decode_ids(encoded.withColumn("kept_ids", F.col("ids")))
-    return decoded.select(
-        "doc_id", F.size("kept_ids").alias("n_tokens"), F.col("kept_ids").alias("ids"), (F.sha2("text", 256) == F.col("digest")).alias("restored")
-    )
+    decoded = decode_ids(encoded, keep_ids=True)
+    return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", (F.sha2("text", 256) == F.col("digest")).alias("restored"))

@@ -25,7 +25,7 @@ from itertools import pairwise
 BLANK = "▁"
 UNIGRAM, BPE = 1, 2
 #: Chunks, and pairs of pieces, whose results a task keeps at a time.
-MEMORY = 200_000
+MEMORY = 400_000
 
 
 class PieceModel:
