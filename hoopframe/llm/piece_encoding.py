@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopframe import workspace
-from hoopframe.llm.pieces import BLANK, BPE, MEMORY, PieceModel, model_path
+from hoopframe.llm.pieces import BLANK_SIGN, BPE, MEMORY, PieceModel, model_path
 from hoopframe.operators.partitioning import spread
 from hoopframe.sources.tables import read_table
 
@@ -141,7 +141,7 @@ def decode_ids(df: DataFrame, model_file: str | None = None, ids: str = "ids", t
     become U+FFFD.
     """
     model = PieceModel(model_path(model_file))
-    spelled = {k: t.replace(BLANK, " ").encode() for k, t in model.texts.items()} | {k: bytes([b]) for b, k in model.bytes.items()}
+    spelled = {k: t.encode() for k, t in model.texts.items()} | {k: bytes([b]) for b, k in model.bytes.items()}
     others = [c for c in df.columns if c != text and (keep_ids or c != ids)]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +168,7 @@ def decode_ids(df: DataFrame, model_file: str | None = None, ids: str = "ids", t
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids, restored`` for every stored document; ``restored`` says that decoding gave its text back."""
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    encoded = encode_texts(docs.withColumn("digest", F.sha2(F.replace(F.coalesce("text", F.lit("")), F.lit(BLANK), F.lit(" ")), 256)))
+    encoded = encode_texts(docs.withColumn("digest", F.sha2(F.replace(F.coalesce("text", F.lit("")), F.lit(BLANK_SIGN), F.lit(" ")), 256)))
     # Stored in between, so that an executor never holds the processes of both steps at once.
     encoded = workspace.materialize(encoded, workspace.run_dir(spark, "piece_ids"))
     decoded = decode_ids(encoded, keep_ids=True)

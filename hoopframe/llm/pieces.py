@@ -1,8 +1,9 @@
 """The pieces of a SentencePiece model and the rules by which they may follow each other.
 
-A text becomes ``▁`` for each blank, with one more in front, and is cut into
-chunks at whose borders every segmentation has a border too: before a ``▁``
-that follows another character, around line breaks, and between words and the
+Models write ``▁`` for a blank.  Here both are a blank, so that most texts and
+pieces take one byte a character.  A text gets one more blank in front, and is
+cut into chunks at whose borders every segmentation has a border too: before a
+blank that follows another character, around line breaks, and between words and the
 signs after them.  Chunks repeat, so callers keep what they have found out
 about one.
 
@@ -22,7 +23,9 @@ import re
 from collections.abc import Iterator
 from itertools import pairwise
 
-BLANK = "▁"
+BLANK = " "
+#: How models write a blank.
+BLANK_SIGN = "▁"
 UNIGRAM, BPE = 1, 2
 #: Chunks, and pairs of pieces, whose results a task keeps at a time.
 MEMORY = 400_000
@@ -44,11 +47,11 @@ class PieceModel:
         if SentencePieceProcessor(model_proto=data).normalize("ﬁ  a ") != "▁ﬁ▁▁a▁":
             raise ValueError("the model must keep texts as they are and put a blank in front")
         normal = [(k, p) for k, p in enumerate(proto.pieces) if p.type == p.NORMAL]
-        self.ids = {p.piece: k for k, p in normal}
+        self.ids = {p.piece.replace(BLANK_SIGN, BLANK): k for k, p in normal}
         self.ranks = {k: p.score for k, p in normal}
         # Only one sequence is allowed in a BPE model, so its scores have nothing to decide.
         self.scores = self.ranks if self.kind == UNIGRAM else dict.fromkeys(self.ranks, 0.0)
-        self.texts = {k: p.piece for k, p in normal}
+        self.texts = {k: piece for piece, k in self.ids.items()}
         self.bytes = {int(p.piece[3:5], 16): k for k, p in enumerate(proto.pieces) if p.type == p.BYTE}
         if len(self.bytes) != 256:
             raise ValueError("the model must have a piece for every byte")
@@ -73,13 +76,13 @@ class PieceModel:
         while more := {a for a, b in pairs if a.isalnum() and a not in signs and (b in signs or not b.isalnum())}:
             signs |= more
         odd = re.escape("".join(sorted(signs)))
-        sign, letter = rf"(?:[^\w▁\n]|[{odd}])", rf"[^\W{odd}]"
+        sign, letter = rf"(?:[^\w \n]|[{odd}])", rf"[^\W{odd}]"
         # Most chunks are plain words, which the first form finds without trying signs.
-        return re.compile(rf"▁*{letter}+|▁*{sign}*{letter}+|▁*{sign}+|▁+|\n")
+        return re.compile(rf" *{letter}+| *{sign}*{letter}+| *{sign}+| +|\n")
 
     def chunks(self, text: str) -> list[str]:
-        """Joined, they are the text with its blanks marked."""
-        return self._chunk.findall(BLANK + text.replace(" ", BLANK)) if text else []
+        """Joined, they are the text with a blank in front."""
+        return self._chunk.findall(BLANK + text.replace(BLANK_SIGN, BLANK)) if text else []
 
     def _merges(self, text: str) -> Iterator[list[str]]:
         """The parts of a text after each merge: the best-ranked pair first, the left one of equals."""
