@@ -28,7 +28,7 @@ BLANK = " "
 BLANK_SIGN = "▁"
 UNIGRAM, BPE = 1, 2
 #: Chunks, and pairs of pieces, whose results a task keeps at a time.
-MEMORY = 400_000
+MEMORY = 600_000
 
 
 class PieceModel:
