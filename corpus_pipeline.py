@@ -37,9 +37,13 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones; rows that share an id stay or go together."""
-    classes = similar_documents(docs.select("doc_id", "text"))
-    return _without(docs, classes.filter(~F.col("doc_id").eqNullSafe(F.col("class_id"))))
+    """The document with the largest id of each group of similar ones; rows that share an id stay or go together.
+
+    Lines that documents share were left in the one with the largest id, so that one has to stay.
+    """
+    classes = similar_documents(docs.select("doc_id", "text"), largest=True)
+    kept = classes.select(F.col("class_id").alias("_kept")).distinct().hint("shuffle_hash")
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

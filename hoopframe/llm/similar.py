@@ -221,7 +221,7 @@ def exact_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, threshold
     placed = clusters.unionByName(roots)
     counted = placed.groupBy("root").agg(F.count("*").alias("size"))
     wanted = (
-        sets.select("set_id", "copies", "signature", F.col("first_doc").alias("wanted_doc"))
+        sets.select("set_id", "copies", "signature", F.col("named_doc").alias("wanted_doc"))
         .join(placed.withColumnRenamed("node", "set_id"), "set_id")
         .join(counted, "root")
     )
@@ -267,23 +267,24 @@ def exact_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, threshold
     return _by_block_pairs(members, "root").mapInArrow(verify, "a binary, b binary, links bigint")
 
 
-def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, largest: bool = False) -> DataFrame:
     """``doc_id, class_id, n_links``: one row for each row of ``docs (doc_id, text)``.
 
     ``n_links`` is the number of other rows whose similarity is at least
     ``threshold`` (from 0.8 on).  Rows connected by links have the same
-    ``class_id``, the smallest id among them.  NULL, empty and blank texts have
+    ``class_id``, the smallest id among them, or the ``largest``.  NULL, empty and blank texts have
     no links and are classes of their own.  Rows with the same id are separate
     texts; a NULL id is a value like others, and is the class id only where no
     other id is in the class.  Other columns are not read.
     """
     if threshold < THRESHOLD:
         raise ValueError(f"the bands are made for similarities of at least {THRESHOLD}")
+    pick = F.max if largest else F.min
     spark = docs.sparkSession
     folder = workspace.run_dir(spark, "similar")
     rows = workspace.materialize(sketches(docs), f"{folder}/sketches")
     sets = rows.groupBy("set_id").agg(
-        F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("signature").alias("signature")
+        pick("doc_id").alias("named_doc"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("signature").alias("signature")
     )
     sets = workspace.materialize(sets, f"{folder}/sets")
     clusters = connected_components(candidate_edges(sets, threshold))
@@ -292,12 +293,12 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
     links = found.filter("b is null").groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
     joined = (
-        sets.select("set_id", "first_doc", "copies")
+        sets.select("set_id", "named_doc", "copies")
         .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
         .join(links, "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
     )
-    classes = joined.groupBy("root").agg(F.min("first_doc").alias("class_id"))
+    classes = joined.groupBy("root").agg(pick("named_doc").alias("class_id"))
     per_set = joined.join(classes, "root").select(
         "set_id", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )

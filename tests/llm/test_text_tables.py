@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from hoopframe.llm import decontaminate, line_dedup, quality, similar
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -98,6 +99,17 @@ def test_similar_documents_equal_brute_force(docs, rows, monkeypatch):
     assert max(links) > 20
 
 
+def test_a_line_of_many_documents_outlives_the_removal_of_near_copies(spark):
+    """Made up: two of the four documents with a line are near copies."""
+    rng = random.Random(7)
+    shared, body = " ".join(words(rng, 8)), " ".join(words(rng, 150))
+    rows = [(k, f"{shared}\n{body if k in (1, 4) else ' '.join(words(rng, 150))}", 0) for k in range(1, 5)]
+    docs = corpus_pipeline.without_repeated_lines(spark, spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint"), "")
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.one_of_similar(spark, docs, "").collect()}
+    assert left.keys() == {2, 3, 4}
+    assert [k for k, text in left.items() if shared in text] == [4]
+
+
 def test_pairs_at_the_threshold_are_not_pruned():
     least = similar.least_agreement(0.8)
     n = similar.BANDS * similar.BAND_ROWS
