@@ -7,6 +7,8 @@ shingle makes up at least a quarter of some window, so it is found with a
 probability of ``1 - (3/4) ** BANDS``, over 0.9999; one that fills a window is
 always found.  What was retrieved is then verified: the share of the
 template's shingles that stand at that place of the document is exact.
+
+Notices with fewer words than a shingle are searched word by word.
 """
 
 from __future__ import annotations
@@ -59,6 +61,7 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ],
+    "All rights reserved": ["All rights reserved."],
 }
 
 
@@ -66,20 +69,26 @@ def license_words(text: str | None) -> list[str]:
     return re.findall(r"\w+", text.lower()) if text else []
 
 
+def places_of(notice: list[str], words: list[str]) -> list[int]:
+    """Where the words of a short notice stand one after the other."""
+    if not all(w in words for w in notice):
+        return []
+    return [k for k, w in enumerate(words) if w == notice[0] and words[k : k + len(notice)] == notice]
+
+
 class NoticeFinder:
     def __init__(self, notices: dict[str, list[str]], min_containment: float) -> None:
         self.least = min_containment
         self.factors = signature_factors(BANDS)
-        self.templates = [
-            (name, np.unique(shingle_hashes(license_words(t), SHINGLE)), len(license_words(t)))
-            for name, texts in notices.items()
-            for t in texts
-        ]
-        if sum(t[2] for t in self.templates) > MAX_TEMPLATE_WORDS:
+        split = [(name, license_words(t)) for name, texts in notices.items() for t in texts]
+        self.short = [(name, words) for name, words in split if 0 < len(words) < SHINGLE]
+        split = [(name, words) for name, words in split if len(words) >= SHINGLE]
+        self.templates = [(name, np.unique(shingle_hashes(words, SHINGLE)), len(words)) for name, words in split]
+        if sum(len(words) for _, words in self.short + split) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"notices may have {MAX_TEMPLATE_WORDS} words in all, as every task holds them")
         windows = []
-        for k, (name_texts, text) in enumerate((n, t) for n, texts in notices.items() for t in texts):
-            hashes = shingle_hashes(license_words(text), SHINGLE)
+        for k, (_, words) in enumerate(split):
+            hashes = shingle_hashes(words, SHINGLE)
             for at in range(max(1, len(hashes) - WINDOW + 1)):
                 windows.append((k, hashes[at : at + WINDOW]))
         #: For each band the sorted values of the templates' windows, and whose they are.
@@ -108,18 +117,17 @@ class NoticeFinder:
 
     def find(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """``license, first word, end word, containment`` of each notice; the best of those that overlap."""
-        hashes = shingle_hashes(license_words(text), SHINGLE)
-        if not len(hashes):
-            return []
-        found = []
-        for at, k in self.candidates(hashes):
+        text_words = license_words(text)
+        found = [(1.0, 1, name, at, at + len(notice)) for name, notice in self.short for at in places_of(notice, text_words)]
+        hashes = shingle_hashes(text_words, SHINGLE) if len(text_words) >= SHINGLE else ()
+        for at, k in self.candidates(hashes) if len(hashes) else ():
             name, wanted, words = self.templates[k]
             begin = max(0, at - words)
             near = hashes[begin : at + WINDOW + words]
             hits = np.flatnonzero(np.isin(near, wanted))
             share = len(np.unique(near[hits])) / len(wanted)
             if share >= self.least:
-                found.append((share, len(wanted), name, begin + int(hits[0]), begin + int(hits[-1]) + min(SHINGLE, words)))
+                found.append((share, len(wanted), name, begin + int(hits[0]), begin + int(hits[-1]) + SHINGLE))
         out: list[tuple[str, int, int, float]] = []
         for share, _, name, begin, end in sorted(set(found), key=lambda x: (-x[1], -x[0], x[2:])):
             if all(end <= b or begin >= e for _, b, e, _ in out):

@@ -137,6 +137,12 @@ def test_licenses_are_found_in_place(spark):
     assert all(r["containment"] == 1 for r in got)
 
 
+def test_a_notice_of_few_words_is_found_in_a_longer_text():
+    finder = licenses.NoticeFinder(licenses.NOTICES, licenses.MIN_CONTAINMENT)
+    assert finder.find("Copyright 2020 Someone. All rights reserved. All of these rights are reserved.") == [("All rights reserved", 3, 6, 1.0)]
+    assert finder.find("All Rights Reserved") == [("All rights reserved", 0, 3, 1.0)]
+
+
 def test_archives_hold_each_record_as_a_member(spark, tmp_path):
     pages = [(5, "http://a/\r\nX: y", "<p>é</p>"), (3, "http://b", "<p>é</p>"), (9, None, None), (7, "http://c", ""), (1, "http://d", "z\r\n\r\nWARC/1.1\r\n" * 9), (None, "http://e", "e")]
     df = spark.createDataFrame([(*p, "x") for p in pages], "page_id bigint, url string, html string, digest string").coalesce(2)
