@@ -8,7 +8,10 @@ probability of ``1 - (3/4) ** BANDS``, over 0.9999; one that fills a window is
 always found.  What was retrieved is then verified: the share of the
 template's shingles that stand at that place of the document is exact.
 
-Notices with fewer words than a shingle are searched word by word.
+Notices with fewer words than a shingle are searched word by word.  Where
+notices overlap, the one of which the most shingles stand there is reported:
+licenses of one family share most of their text, and that one also accounts
+for the words in which they differ.
 """
 
 from __future__ import annotations
@@ -31,7 +34,38 @@ BANDS = 32
 MIN_CONTAINMENT = 0.8
 MAX_TEMPLATE_WORDS = 200_000
 
-#: License names and the notices that stand for them.
+_GNU = (
+    "it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, "
+    "or (at your option) any later version."
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met"
+)
+_BSD_SOURCE = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer."
+)
+_BSD_BINARY = (
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the copyright holder."
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+
+
+def _bsd(*clauses: str) -> list[str]:
+    """The opening with its clauses, as a plain and as a numbered list."""
+    return [" ".join([_BSD, *clauses]), " ".join([_BSD, *(f"{k}. {c}" for k, c in enumerate(clauses, 1))])]
+
+
+#: License names and the notices that stand for them.  ``BSD`` is the opening that its variants share.
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
@@ -46,9 +80,16 @@ NOTICES = {
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
-        "it under the terms of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
+        _GNU.format("General Public License", "3"),
     ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        _GNU.format("General Public License", "2"),
+    ],
+    "LGPL-3.0": [_GNU.format("Lesser General Public License", "3")],
+    "LGPL-2.1": [_GNU.format("Lesser General Public License", "2.1")],
+    "LGPL-2.0": [_GNU.format("Library General Public License", "2")],
+    "AGPL-3.0": [_GNU.format("Affero General Public License", "3")],
     "CC-BY-NC-4.0": [
         "Licensed under CC BY-NC 4.0.",
         "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
@@ -57,10 +98,10 @@ NOTICES = {
         "Licensed under CC BY 4.0.",
         "licensed under a Creative Commons Attribution 4.0 International License.",
     ],
-    "BSD-2-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ],
+    "BSD": [_BSD],
+    "BSD-2-Clause": _bsd(_BSD_SOURCE, _BSD_BINARY),
+    "BSD-3-Clause": _bsd(_BSD_SOURCE, _BSD_BINARY, _BSD_NAMES),
+    "BSD-4-Clause": _bsd(_BSD_SOURCE, _BSD_BINARY, _BSD_ADVERTISING, _BSD_NAMES),
     "All rights reserved": ["All rights reserved."],
 }
 
@@ -116,20 +157,21 @@ class NoticeFinder:
         return found
 
     def find(self, text: str | None) -> list[tuple[str, int, int, float]]:
-        """``license, first word, end word, containment`` of each notice; the best of those that overlap."""
+        """``license, first word, end word, containment`` of each notice; of those that overlap the one with the most shingles."""
         text_words = license_words(text)
-        found = [(1.0, 1, name, at, at + len(notice)) for name, notice in self.short for at in places_of(notice, text_words)]
+        found = [(1, 1.0, name, at, at + len(notice)) for name, notice in self.short for at in places_of(notice, text_words)]
         hashes = shingle_hashes(text_words, SHINGLE) if len(text_words) >= SHINGLE else ()
         for at, k in self.candidates(hashes) if len(hashes) else ():
             name, wanted, words = self.templates[k]
             begin = max(0, at - words)
             near = hashes[begin : at + WINDOW + words]
             hits = np.flatnonzero(np.isin(near, wanted))
-            share = len(np.unique(near[hits])) / len(wanted)
+            matched = len(np.unique(near[hits]))
+            share = matched / len(wanted)
             if share >= self.least:
-                found.append((share, len(wanted), name, begin + int(hits[0]), begin + int(hits[-1]) + SHINGLE))
+                found.append((matched, share, name, begin + int(hits[0]), begin + int(hits[-1]) + SHINGLE))
         out: list[tuple[str, int, int, float]] = []
-        for share, _, name, begin, end in sorted(set(found), key=lambda x: (-x[1], -x[0], x[2:])):
+        for _, share, name, begin, end in sorted(set(found), key=lambda x: (-x[0], -x[1], x[2:])):
             if all(end <= b or begin >= e for _, b, e, _ in out):
                 out.append((name, begin, end, share))
         return sorted(out, key=lambda x: x[1])

@@ -143,6 +143,39 @@ def test_a_notice_of_few_words_is_found_in_a_longer_text():
     assert finder.find("All Rights Reserved") == [("All rights reserved", 0, 3, 1.0)]
 
 
+def test_related_licenses_are_told_apart():
+    """The notices are worded as in source files; the names in them are made up."""
+    finder = licenses.NoticeFinder(licenses.NOTICES, licenses.MIN_CONTAINMENT)
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+        "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:\n{}Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer.\n{}Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution.\n"
+    )
+    names = (
+        "{}Neither the name of Example Works nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.\n"
+    )
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    texts = {
+        gnu.format("General Public License", "3"): "GPL-3.0",
+        gnu.format("General Public License", "2"): "GPL-2.0",
+        gnu.format("Lesser General Public License", "3"): "LGPL-3.0",
+        gnu.format("Lesser General Public License", "2.1"): "LGPL-2.1",
+        gnu.format("Affero General Public License", "3"): "AGPL-3.0",
+        bsd.format("1. ", "2. ") + end: "BSD-2-Clause",
+        bsd.format("* ", "* ") + end: "BSD-2-Clause",
+        (bsd + names).format("1. ", "2. ", "3. ") + end: "BSD-3-Clause",
+        (bsd + names).format("* ", "* ", "* ") + end: "BSD-3-Clause",
+    }
+    assert [[f[0] for f in finder.find(t)] for t in texts] == [[name] for name in texts.values()]
+
+
 def test_archives_hold_each_record_as_a_member(spark, tmp_path):
     pages = [(5, "http://a/\r\nX: y", "<p>é</p>"), (3, "http://b", "<p>é</p>"), (9, None, None), (7, "http://c", ""), (1, "http://d", "z\r\n\r\nWARC/1.1\r\n" * 9), (None, "http://e", "e")]
     df = spark.createDataFrame([(*p, "x") for p in pages], "page_id bigint, url string, html string, digest string").coalesce(2)
