@@ -13,7 +13,7 @@ so that only windows that the benchmark may hold are shuffled.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,50 +69,78 @@ def template(text: str | None) -> tuple[list[str], dict[int, str]]:
     return words, slots
 
 
-def template_windows(text: str | None) -> tuple[np.ndarray, np.ndarray, dict[int, str]]:
-    """Positions and hashes of the windows that say enough, and the replaced values."""
+def template_windows(text: str | None, sizes: Iterable[int] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[int, str]]:
+    """Positions, hashes and sizes of the windows that say enough, and the replaced values.
+
+    Without ``sizes`` the text is an item: it has windows of ``WINDOW`` words,
+    or a single one if it is shorter.  As little of a short item may be left
+    beside its placeholders, and a name at its start looks like any word,
+    windows under ``WINDOW`` words are also hashed as they are written.  Those
+    have negative sizes.
+    """
     words, slots = template(text)
-    hashes = shingle_hashes(words, WINDOW)
-    if not slots or not len(hashes):
-        return np.arange(len(hashes)), hashes, slots
-    size = min(WINDOW, len(words))
+    is_item = sizes is None
     filled = np.zeros(len(words) + 1, dtype=np.int64)
     filled[[k + 1 for k in slots]] = 1
     filled = np.cumsum(filled)
-    good = np.flatnonzero(size - (filled[size:] - filled[:-size]) >= min(MIN_LITERALS, size))
-    return good, hashes[good], slots
-
+    found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64), 0)]
+    for size in [min(WINDOW, len(words))] if is_item else sizes:
+        if not 0 < size <= len(words):
+            continue
+        literals = size - (filled[size:] - filled[:-size])
+        good = np.flatnonzero(literals >= min(MIN_LITERALS, size))
+        found.append((good, shingle_hashes(words, size)[good], size))
+        if size < WINDOW and slots:
+            written = [slots.get(k, w) for k, w in enumerate(words)]
+            good = np.flatnonzero((literals < size) & (literals >= is_item))
+            found.append((good, shingle_hashes(written, size)[good], -size))
+    places, hashes, lengths = zip(*found, strict=True)
+    return np.concatenate(places), np.concatenate(hashes), np.repeat(lengths, [len(p) for p in places]), slots
+
+
+def _window_rows(
+    df: DataFrame, key: str, text: str, names: tuple[str, str, str, str], known: tuple[bytes, list[int]] | None = None
+) -> DataFrame:
+    """A row for each window: key, position, hash, and its replaced values as text.
 
-def _window_rows(df: DataFrame, key: str, text: str, names: tuple[str, str, str, str], known: bytes | None = None) -> DataFrame:
-    """A row for each window: key, position, hash, and its replaced values as text."""
-    held = None if known is None else df.sparkSession.sparkContext.broadcast(known)
+    ``known`` has the filter of the items' windows and their sizes.  Without it
+    the texts are items, and the rows also have the ``size`` of the window.
+    """
+    held = None if known is None else df.sparkSession.sparkContext.broadcast(known[0])
+    sizes = None if known is None else known[1]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = None if held is None else np.frombuffer(held.value, dtype=np.uint8)
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
-                rows, places, found, values = [], [], [], []
+                rows, places, found, values, lengths = [], [], [], [], []
                 for i, t in enumerate(part.column(text)):
-                    at, hashes, slots = template_windows(t.as_py())
+                    at, hashes, spans, slots = template_windows(t.as_py(), sizes)
                     if table is not None:
                         kept = _in_filter(table, hashes)
-                        at, hashes = at[kept], hashes[kept]
+                        at, hashes, spans = at[kept], hashes[kept], spans[kept]
                     rows += [i] * len(at)
                     places += at.tolist()
                     found.append(hashes)
-                    values += [_SLOT_SEPARATOR.join(slots[k] for k in range(p, p + WINDOW) if k in slots) for p in at.tolist()]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(key).take(pa.array(rows, pa.int64())), pa.array(places, pa.int64()),
-                        pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64()), pa.array(values, pa.string()),
-                    ],
-                    names=list(names),
-                )
+                    lengths += np.abs(spans).tolist()
+                    values += [
+                        _SLOT_SEPARATOR.join(slots[k] for k in range(p, p + n) if k in slots)
+                        for p, n in zip(at.tolist(), spans.tolist(), strict=True)
+                    ]
+                columns = [
+                    part.column(key).take(pa.array(rows, pa.int64())), pa.array(places, pa.int64()),
+                    pa.array(np.concatenate(found).view(np.int64) if found else [], pa.int64()), pa.array(values, pa.string()),
+                ]
+                if sizes is None:
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(lengths, pa.int32())], names=[*names, "size"])
+                else:
+                    yield pa.RecordBatch.from_arrays(columns, names=list(names))
 
     kind = df.schema[key].dataType.simpleString()
     k, place, window, slots = names
-    return df.select(key, text).mapInArrow(scan, f"{k} {kind}, {place} bigint, {window} bigint, {slots} string")
+    schema = f"{k} {kind}, {place} bigint, {window} bigint, {slots} string"
+    return df.select(key, text).mapInArrow(scan, schema if known else f"{schema}, size int")
 
 
 def _in_filter(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -123,21 +151,28 @@ def _in_filter(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return known
 
 
-def _window_filter(windows: DataFrame) -> bytes:
-    """A Bloom filter of window hashes; each task sends the driver one of the fixed size at most."""
+def _window_filter(windows: DataFrame) -> tuple[bytes, list[int]]:
+    """A Bloom filter of window hashes, and the sizes of the windows; each task sends the driver one of the fixed size at most."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(FILTER_BITS, dtype=bool)
+        sizes: set[int] = set()
         for batch in batches:
             hashes = batch.column(0).to_numpy().view(np.uint64)
             for shift in (0, 24):
                 bits[(hashes >> np.uint64(shift)) % np.uint64(FILTER_BITS)] = True
-        yield pa.RecordBatch.from_pydict({"bits": [np.packbits(bits, bitorder="little").tobytes()]})
+            sizes.update(batch.column(1).unique().to_pylist())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([np.packbits(bits, bitorder="little").tobytes()]), pa.array([sorted(sizes)], pa.list_(pa.int32()))],
+            names=["bits", "sizes"],
+        )
 
     out = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for row in windows.select("window").coalesce(64).mapInArrow(fill, "bits binary").toLocalIterator():
+    sizes: set[int] = set()
+    for row in windows.select("window", "size").coalesce(64).mapInArrow(fill, "bits binary, sizes array<int>").toLocalIterator():
         out |= np.frombuffer(row["bits"], dtype=np.uint8)
-    return out.tobytes()
+        sizes.update(row["sizes"])
+    return out.tobytes(), sorted(sizes)
 
 
 def find_leaks(
@@ -148,7 +183,8 @@ def find_leaks(
 
     ``share`` is the part of the item's windows that the document holds, and
     ``changed`` says that some numbers, names or units differ.  An item of
-    fewer than eight words counts as one window.  NULL and empty texts, and
+    fewer than eight words counts as one window, and is found in texts of any
+    length.  NULL and empty texts, and
     items of placeholders only, match nothing.  Rows with the same key count as
     one document, and a NULL key or item id is a value like others.  Other
     columns are not read.

@@ -165,11 +165,26 @@ def test_leaks_with_other_values_are_found(spark):
     ]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id bigint, text string, window string")
     got = {(r["doc_id"], r["item_id"]): r["changed"] for r in decontaminate.find_leaks(docs, benchmark).collect()}
-    assert got.keys() >= {(10, 1), (11, 1)}
+    assert got.keys() >= {(10, 1), (11, 1), (16, 2)}
     assert got[11, 1] and (12, 1) not in got
     assert not {d for d, _ in got} & {13, 14, 15, 17}
 
 
+def test_short_items_are_found_in_longer_texts(spark):
+    """Made-up questions in made-up documents."""
+    benchmark = spark.createDataFrame(
+        [(1, "Who wrote Hamlet?"), (2, "What is the capital of France?"), (3, "Why?"), (4, "7 8 9")], "item_id bigint, text string"
+    )
+    rows = [
+        (1, "They were asked: Who wrote Hamlet? Nobody in the room had an answer to that."),
+        (2, "The first question was: What is the capital of France? It is an easy one."),
+        (3, "It is often asked what is the capital of Spain, and the answer is Madrid."),
+        (4, "Who wrote Faust? The numbers 7 8 9 are not an answer to this question."),
+    ]
+    got = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["share"], r["changed"]) for r in got) == [(1, 1, 1.0, False), (2, 2, 1.0, False), (3, 2, 1.0, True)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string, source string")
     assert line_dedup.drop_repeated_lines(empty).count() == 0
