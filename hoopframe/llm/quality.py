@@ -6,9 +6,10 @@ Two kinds of documents go:
   half of the words in three-word windows that the text repeats;
 * depleted documents.  Lines are normalised and hashed, and each counts the
   distinct documents of its host that hold it.  A line above the limits is
-  boilerplate and is removed from all documents of the host but the one with
-  the smallest id, so that what it says is not lost.  A document of which too
-  little is left is rejected.
+  boilerplate and is removed from all documents of the host but one, so that
+  what it says is not lost: of those that pass the base rules the one with the
+  smallest id.  A document of which too little is left is rejected, unless it
+  keeps such a line for the others.
 
 A line is boilerplate if it stands in at least ``min_line_docs`` documents of
 the host and in more than ``max_line_share`` of them.  The share makes the
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopframe import workspace
 from hoopframe.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -60,7 +62,7 @@ def _with(value: Column, use) -> Column:
 
 
 def base_counts(docs: DataFrame) -> DataFrame:
-    """Adds the counts of the base rules to ``docs (text)``; a NULL text has no words."""
+    """Adds the counts of the base rules and ``line_chars`` to ``docs (text)``; a NULL text has no words."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(f"[^{_BLANK}]"))
     hashes = F.transform(_words(text), lambda w: F.xxhash64(w))
@@ -70,18 +72,25 @@ def base_counts(docs: DataFrame) -> DataFrame:
             F.slice(h, 1, F.greatest(F.size(h) - 2, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2))
         ),
     )
-    return docs.withColumns(
+    counted = docs.withColumns(
         {
             "n_words": F.size(hashes).cast("bigint"),
             "word_chars": F.length(F.regexp_replace(text, f"[{_BLANK}]+", "")).cast("bigint"),
             "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("bigint"),
-            "n_dup_lines": _with(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"),
+            "_lines": _with(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("distinct"))),
             "n_repeat_words": _with(
                 windows,
                 lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0).cast("bigint")).otherwise(_repeated_words(w)),
             ),
         }
     )
+    # With single blanks between its words, a line has one blank fewer than words.
+    return counted.withColumns(
+        {
+            "n_dup_lines": (F.col("_lines.all") - F.col("_lines.distinct")).cast("bigint"),
+            "line_chars": F.col("word_chars") + F.col("n_words") - F.col("_lines.all"),
+        }
+    ).drop("_lines")
 
 
 def base_failed(min_words: int = MIN_WORDS) -> Column:
@@ -93,32 +102,50 @@ def _row_key(docs: DataFrame) -> Column:
     return F.xxhash64("doc_id", "host", "text")
 
 
-def depleted(docs: DataFrame, min_line_docs: int, max_line_share: float, min_left: float) -> DataFrame:
-    """``doc_id, row_key`` of documents with too little text left, from ``docs (doc_id, host, text)``."""
-    line = F.lower(F.trim(F.regexp_replace(F.col("line"), f"[{_BLANK}]+", " ")))
+def _normal(line: Column) -> Column:
+    return F.trim(F.regexp_replace(line, f"[{_BLANK}]+", " "))
+
+
+def _line_key(host: Column, line: Column) -> Column:
+    return F.xxhash64(host, F.lower(_normal(line)))
+
+
+def common_lines(docs: DataFrame, min_line_docs: int, max_line_share: float) -> DataFrame:
+    """``doc_id, row_key, at, line, chars``: where lines above the limits stand in ``docs (doc_id, host, text)``."""
     lines = (
-        docs.select("doc_id", "host", _row_key(docs).alias("row_key"), F.explode(F.split("text", "\n", -1)).alias("line"))
-        .select("doc_id", "host", "row_key", line.alias("line"))
-        .filter(F.col("line") != "")
-        .select("doc_id", "host", "row_key", F.xxhash64("host", "line").alias("line"), F.length("line").alias("chars"))
+        docs.select("doc_id", "host", _row_key(docs).alias("row_key"), F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
+        .withColumn("chars", F.length(_normal(F.col("line"))))
+        .filter("chars > 0")
+        .withColumn("line", _line_key(F.col("host"), F.col("line")))
     )
     hosts = docs.groupBy("host").agg(F.count("*").alias("host_docs"))
     common = (
         lines.groupBy("line", "host", "doc_id").agg(F.lit(1).alias("one"))
-        .groupBy("line", "host").agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper"))
+        .groupBy("line", "host").agg(F.count("*").alias("n"))
         .filter(F.col("n") >= min_line_docs)
         .join(hosts.withColumnRenamed("host", "_host"), F.col("host").eqNullSafe(F.col("_host")))
         .filter(F.col("n") > max_line_share * F.col("host_docs"))
-        .select("line", "keeper")
+        .select("line")
     )
-    gone = F.col("keeper").isNotNull() & (F.col("keeper") != F.coalesce("doc_id", F.col("keeper") + 1))
-    # A repeated row adds to both sums alike, so the share left is that of one row.
+    # Repeated rows have equal lines at equal places and count once.
+    return lines.join(common, "line").select("doc_id", "row_key", "at", "line", "chars").distinct()
+
+
+def lost_lines(common: DataFrame, passed: DataFrame) -> DataFrame:
+    """``_id, _key, lost_chars, keeps`` of documents with common lines: what they lose, and whether they keep a line for others.
+
+    ``passed (doc_id, row_key)`` are the documents that may keep lines.
+    """
+    able = passed.select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
+    keepers = (
+        common.join(able, (F.col("row_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+        .groupBy("line").agg(F.min("doc_id").alias("keeper"))
+    )
+    keeps = F.col("keeper").eqNullSafe(F.col("doc_id"))
     return (
-        lines.join(common, "line", "left")
-        .groupBy("doc_id", "row_key")
-        .agg(F.sum("chars").alias("all"), F.sum(F.when(gone, F.col("chars")).otherwise(0)).alias("gone"))
-        .filter(F.col("all") - F.col("gone") < min_left * F.col("all"))
-        .select("doc_id", "row_key")
+        common.join(keepers, "line")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
+        .agg(F.sum(F.when(~keeps, F.col("chars")).otherwise(0)).alias("lost_chars"), F.max(keeps).alias("keeps"))
     )
 
 
@@ -134,14 +161,15 @@ def judge_documents(
     for a line.  An empty table gives an empty result.
     """
     rows = docs.select("doc_id", F.col(host).alias("host"), "text")
-    low = depleted(rows, min_line_docs, max_line_share, min_left).select(
-        F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"), F.lit(True).alias("depleted")
-    )
-    counted = base_counts(rows.withColumn("row_key", _row_key(rows))).drop("text", "host")
-    judged = counted.join(low, (F.col("row_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    failed = base_failed(min_words)
+    folder = workspace.run_dir(docs.sparkSession, "quality")
+    counted = base_counts(rows.withColumn("row_key", _row_key(rows))).drop("text", "host").withColumn("base_failed", base_failed(min_words))
+    counted = workspace.materialize(counted, f"{folder}/counts")
+    common = workspace.materialize(common_lines(rows, min_line_docs, max_line_share), f"{folder}/common_lines")
+    lost = lost_lines(common, counted.filter("not base_failed"))
+    judged = counted.join(lost, (F.col("row_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    depleted = ~F.col("keeps") & (F.col("line_chars") - F.col("lost_chars") < min_left * F.col("line_chars"))
     return judged.select(
-        "doc_id", "row_key", *_COUNTS, failed.alias("base_failed"), (~failed & F.col("depleted").isNull()).alias("kept")
+        "doc_id", "row_key", *_COUNTS, "base_failed", (~F.col("base_failed") & ~F.coalesce(depleted, F.lit(False))).alias("kept")
     )
 
 

@@ -148,6 +148,16 @@ def test_depleted_documents_go_and_one_keeps_the_lines(spark):
     assert kept == {0, 200, *range(100, 130)}
 
 
+def test_common_lines_stay_in_a_document_that_is_kept(spark):
+    """Made up: pages of one host are little but its notice; the first one only repeats it, and later ones have one more line."""
+    rng = random.Random(6)
+    *notice, more = [" ".join(words(rng, 20)) for _ in range(5)]
+    rows = [(0, "\n".join(notice * 3), "a")]
+    rows += [(k, "\n".join([*notice, *[more][: k >= 5], f"page {k}"]), "a") for k in range(1, 35)]
+    docs = spark.createDataFrame(rows + rows[7:8], "doc_id bigint, text string, source string")
+    assert {r["doc_id"] for r in quality.keep_good_documents(docs).collect()} == {1, 5}
+
+
 ITEM = "Then Anna drove 120 km to Berlin and then paid 35 euros for a ticket while Anna waited two more hours at the gate."
 
 
