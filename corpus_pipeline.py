@@ -27,8 +27,11 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return keep_good_documents(docs)
+    """Documents that the quality rules keep, less the common lines of their host; ``n_chars`` follows the text.
+
+    Like the stages after it, this one leaves a shared line in the document with the largest id.
+    """
+    return keep_good_documents(docs, largest=True).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -131,29 +131,36 @@ def common_lines(docs: DataFrame, min_line_docs: int, max_line_share: float) ->
     return lines.join(common, "line").select("doc_id", "row_key", "at", "line", "chars").distinct()
 
 
-def lost_lines(common: DataFrame, passed: DataFrame) -> DataFrame:
-    """``_id, _key, lost_chars, keeps`` of documents with common lines: what they lose, and whether they keep a line for others.
+def lost_lines(common: DataFrame, passed: DataFrame, largest: bool) -> DataFrame:
+    """``_id, _key, lost_lines, lost_chars, keeps`` of documents with common lines: what they lose, and whether they keep a line for others.
 
-    ``passed (doc_id, row_key)`` are the documents that may keep lines.
+    ``passed (doc_id, row_key)`` are the documents that may keep lines; the one with the smallest or ``largest`` id does.
     """
     able = passed.select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
     keepers = (
         common.join(able, (F.col("row_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-        .groupBy("line").agg(F.min("doc_id").alias("keeper"))
+        .groupBy("line").agg((F.max if largest else F.min)("doc_id").alias("keeper"))
     )
     keeps = F.col("keeper").eqNullSafe(F.col("doc_id"))
     return (
         common.join(keepers, "line")
         .groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
-        .agg(F.sum(F.when(~keeps, F.col("chars")).otherwise(0)).alias("lost_chars"), F.max(keeps).alias("keeps"))
+        .agg(
+            F.collect_set(F.when(~keeps, F.col("line"))).alias("lost_lines"),
+            F.sum(F.when(~keeps, F.col("chars")).otherwise(0)).alias("lost_chars"),
+            F.max(keeps).alias("keeps"),
+        )
     )
 
 
 def judge_documents(
     docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS, min_line_docs: int = MIN_LINE_DOCS,
-    max_line_share: float = MAX_LINE_SHARE, min_left: float = MIN_LEFT,
+    max_line_share: float = MAX_LINE_SHARE, min_left: float = MIN_LEFT, largest: bool = False,
 ) -> DataFrame:
-    """One row for each document with the base counts, ``base_failed`` and ``kept``.
+    """One row for each document with the base counts, ``base_failed``, ``kept`` and ``lost_lines``.
+
+    ``lost_lines`` has the keys of the common lines that another document
+    keeps: the one with the smallest id, or with the ``largest``.
 
     Reads ``doc_id, text`` and the ``host`` column and no others.  NULL and
     empty texts have no words and fail.  Documents without a host count as one
@@ -165,20 +172,24 @@ def judge_documents(
     counted = base_counts(rows.withColumn("row_key", _row_key(rows))).drop("text", "host").withColumn("base_failed", base_failed(min_words))
     counted = workspace.materialize(counted, f"{folder}/counts")
     common = workspace.materialize(common_lines(rows, min_line_docs, max_line_share), f"{folder}/common_lines")
-    lost = lost_lines(common, counted.filter("not base_failed"))
+    lost = lost_lines(common, counted.filter("not base_failed"), largest)
     judged = counted.join(lost, (F.col("row_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     depleted = ~F.col("keeps") & (F.col("line_chars") - F.col("lost_chars") < min_left * F.col("line_chars"))
     return judged.select(
-        "doc_id", "row_key", *_COUNTS, "base_failed", (~F.col("base_failed") & ~F.coalesce(depleted, F.lit(False))).alias("kept")
+        "doc_id", "row_key", *_COUNTS, "base_failed", (~F.col("base_failed") & ~F.coalesce(depleted, F.lit(False))).alias("kept"), "lost_lines"
     )
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns."""
-    judged = judge_documents(docs, host, **limits).filter("kept").select(F.col("row_key").alias("_row_key")).distinct()
-    return docs.join(judged, F.xxhash64("doc_id", F.col(host), "text") == F.col("_row_key"), "left_semi")
+    """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns, and without the lines that another document keeps."""
+    judged = judge_documents(docs, host, **limits).filter("kept")
+    judged = judged.select(F.col("row_key").alias("_row_key"), F.col("lost_lines").alias("_lost")).dropDuplicates(["_row_key"])
+    kept = docs.join(judged, F.xxhash64("doc_id", F.col(host), "text") == F.col("_row_key"))
+    left = F.filter(F.split("text", "\n", -1), lambda x: ~F.array_contains("_lost", _line_key(F.col(host), x)))
+    text = F.when(F.size("_lost") > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
+    return kept.withColumn("text", text).select(*docs.columns)
 
 
 def judge_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every stored document, with its ``source`` as host."""
-    return judge_documents(read_table(spark, data_dir, "documents")).drop("row_key")
+    return judge_documents(read_table(spark, data_dir, "documents")).drop("row_key", "lost_lines")

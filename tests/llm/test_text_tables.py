@@ -158,6 +158,16 @@ def test_common_lines_stay_in_a_document_that_is_kept(spark):
     assert {r["doc_id"] for r in quality.keep_good_documents(docs).collect()} == {1, 5}
 
 
+def test_common_lines_leave_the_kept_texts(spark):
+    """Made-up pages of one host with the same short line."""
+    rng = random.Random(8)
+    bodies = [" ".join(words(rng, 60)) for _ in range(30)]
+    docs = spark.createDataFrame([(k, f"{b}\n Share  this\n\nend {k}", "a", 0) for k, b in enumerate(bodies)], "doc_id bigint, text string, source string, n_chars bigint")
+    got = {r["doc_id"]: r for r in corpus_pipeline.good_documents(spark, docs, "").collect()}
+    assert {k: r["text"] for k, r in got.items()} == {k: f"{b}\n{' Share  this' + chr(10) if k == 29 else ''}\nend {k}" for k, b in enumerate(bodies)}
+    assert all(r["n_chars"] == len(r["text"]) for r in got.values())
+
+
 ITEM = "Then Anna drove 120 km to Berlin and then paid 35 euros for a ticket while Anna waited two more hours at the gate."
 
 
