@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hoopframe import workspace
 from hoopframe.llm.decontaminate import find_leaks
 from hoopframe.llm.line_dedup import drop_repeated_lines
-from hoopframe.llm.piece_encoding import encode_texts
+from hoopframe.llm.piece_encoding import encode_and_restore
 from hoopframe.llm.quality import keep_good_documents
 from hoopframe.llm.similar import similar_documents
 from hoopframe.sources.tables import read_table
@@ -55,8 +55,8 @@ def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def as_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's token ids in place of its text."""
-    return encode_texts(docs)
+    """Each document's token ids in place of its text, and whether decoding them gave the text back."""
+    return encode_and_restore(docs)
 
 
 STAGES = [
@@ -64,7 +64,7 @@ STAGES = [
     ("line dedup", without_repeated_lines),
     ("n-gram Jaccard join", one_of_similar),
     ("benchmark decontamination", without_leaks),
-    ("SentencePiece encoding", as_ids),
+    ("SentencePiece encoding and decoding", as_ids),
 ]
 
 

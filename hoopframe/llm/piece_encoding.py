@@ -165,11 +165,17 @@ def decode_ids(df: DataFrame, model_file: str | None = None, ids: str = "ids", t
     return df.select(*others, *([] if keep_ids else [ids])).mapInArrow(decode, schema)
 
 
+def encode_and_restore(df: DataFrame) -> DataFrame:
+    """``df`` with ``ids, restored`` in place of its ``text``; ``restored`` says that decoding the ids gave the text back."""
+    digest = F.sha2(F.replace(F.coalesce("text", F.lit("")), F.lit(BLANK_SIGN), F.lit(" ")), 256)
+    encoded = encode_texts(df.withColumn("_digest", digest))
+    # Stored in between, so that an executor never holds the processes of both steps at once.
+    encoded = workspace.materialize(encoded, workspace.run_dir(df.sparkSession, "piece_ids"))
+    decoded = decode_ids(encoded, keep_ids=True)
+    return decoded.withColumn("restored", F.sha2("text", 256) == F.col("_digest")).drop("text", "_digest")
+
+
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids, restored`` for every stored document; ``restored`` says that decoding gave its text back."""
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    encoded = encode_texts(docs.withColumn("digest", F.sha2(F.replace(F.coalesce("text", F.lit("")), F.lit(BLANK_SIGN), F.lit(" ")), 256)))
-    # Stored in between, so that an executor never holds the processes of both steps at once.
-    encoded = workspace.materialize(encoded, workspace.run_dir(spark, "piece_ids"))
-    decoded = decode_ids(encoded, keep_ids=True)
-    return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", (F.sha2("text", 256) == F.col("digest")).alias("restored"))
+    return encode_and_restore(docs).select("doc_id", F.size("ids").alias("n_tokens"), "ids", "restored")

@@ -205,6 +205,13 @@ def test_short_items_are_found_in_longer_texts(spark):
     assert sorted((r["doc_id"], r["item_id"], r["share"], r["changed"]) for r in got) == [(1, 1, 1.0, False), (2, 2, 1.0, False), (3, 2, 1.0, True)]
 
 
+def test_encoded_documents_are_decoded_and_compared(spark):
+    docs = spark.createDataFrame([(1, "Some words,  and Ärger.\n", "a"), (2, None, "b")], "doc_id bigint, text string, source string")
+    got = corpus_pipeline.as_ids(spark, docs, "")
+    assert got.columns == ["doc_id", "source", "ids", "restored"]
+    assert {r["doc_id"]: (len(r["ids"]) > 0, r["restored"]) for r in got.collect()} == {1: (True, True), 2: (False, True)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string, source string")
     assert line_dedup.drop_repeated_lines(empty).count() == 0
