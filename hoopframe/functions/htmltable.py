@@ -23,6 +23,8 @@ Rules, in order:
    ``colspan``/``rowspan`` copy text into all covered cells of the same
    section; a ``rowspan`` that reaches past the last row adds rows.  Short
    rows are padded with None.
+   A table of more than ``MAX_CELLS`` cells, which only a senseless span can
+   give, is not laid out and counts as not found.
 6. Names: a single header row gives its texts, ``Unnamed: i`` where blank;
    several rows join their non-blank texts with ``_``; no header row gives
    ``0``, ``1``, ...  A repeated name gets ``.1``, ``.2``, ...
@@ -40,10 +42,17 @@ CELL_TAGS = ("td", "th")
 TABLE_PARTS = frozenset(("table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption", "colgroup"))
 SKIPPED_TEXT_TAGS = frozenset(("script", "style", "template"))
 
+#: The reader gives up on a table that its spans blow up beyond this.
+MAX_CELLS = 5_000_000
+
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _SPACES = re.compile(r"\s+")
 
 
+class TableTooLarge(ValueError):
+    """The spans of a table cover more than ``MAX_CELLS`` cells."""
+
+
 class Element:
     __slots__ = ("tag", "attrs", "children", "parent")
 
@@ -79,6 +88,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        self.comments: list[str] = []
 
     # -- helpers ---------------------------------------------------------
     def _find_open(self, wanted, stop) -> int:
@@ -133,6 +143,9 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def handle_comment(self, data):
+        self.comments.append(data)
+
     def parse_html_declaration(self, i):
         # Browsers read every marked section, such as <![endif]>, as a comment.
         if self.rawdata.startswith("<![", i):
@@ -141,10 +154,14 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_html(html: str) -> Element:
+    return _parse(html).root
+
+
+def _parse(html: str) -> _TreeBuilder:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
-    return builder.root
+    return builder
 
 
 # ----------------------------------------------------------------------------
@@ -227,6 +244,14 @@ def expand_spans(rows: list[list[tuple[str | None, int, int]]]) -> list[list[str
     rows that exist only because of a rowspan are emitted after the section.
     """
     grid: list[list[str | None]] = []
+    placed = 0
+
+    def count(cells: int) -> None:
+        nonlocal placed
+        placed += cells
+        if placed > MAX_CELLS:
+            raise TableTooLarge
+
     carried: list[tuple[int, str | None, int]] = []  # (column, text, rows still due)
     for cells in rows:
         line: list[str | None] = []
@@ -242,6 +267,7 @@ def expand_spans(rows: list[list[tuple[str | None, int, int]]]) -> list[list[str
 
         for text, rowspan, colspan in cells:
             place_due(len(line))
+            count(colspan)
             for _ in range(colspan):
                 if rowspan > 1:
                     next_carried.append((len(line), text, rowspan - 1))
@@ -250,6 +276,7 @@ def expand_spans(rows: list[list[tuple[str | None, int, int]]]) -> list[list[str
         grid.append(line)
         carried = next_carried
     while carried:
+        count(len(carried))
         line = []
         next_carried = []
         for _, text, left in sorted(carried, key=lambda item: item[0]):
@@ -347,17 +374,68 @@ def extract_page(html: str, target_id: str, drop_first_over_header: bool = False
     if not cells:
         return result
 
+    try:
+        result["columns"], result["rows"] = lay_out(sections)
+    except TableTooLarge:
+        result["found"] = False
+    return result
+
+
+def lay_out(sections: dict[str, list[Element]]) -> tuple[list[str], list[list[str | None]]]:
+    """The column names of a table and its data rows, all as long as the names."""
     head = _header_rows(sections)
     body = sections["tbody"] if sections["thead"] else sections["tbody"][len(head) :]
 
-    def layout(trs_: list[Element]) -> list[list[str | None]]:
-        return expand_spans(
-            [[(cell_text(c), _span(c, "rowspan"), _span(c, "colspan")) for c in row_cells(tr)] for tr in trs_]
-        )
+    def grid(trs: list[Element]) -> list[list[str | None]]:
+        return expand_spans([[(cell_text(c), _span(c, "rowspan"), _span(c, "colspan")) for c in row_cells(tr)] for tr in trs])
 
-    header = layout(head)
-    data = layout(body) + layout(sections["tfoot"])
+    header = grid(head)
+    data = grid(body) + grid(sections["tfoot"])
     width = max([len(r) for r in header] + [len(r) for r in data] + [0])
-    result["columns"] = column_names(header, width)
-    result["rows"] = [r + [None] * (width - len(r)) for r in data]
-    return result
+    if width * len(data) > MAX_CELLS:
+        raise TableTooLarge
+    return column_names(header, width), [r + [None] * (width - len(r)) for r in data]
+
+
+# ----------------------------------------------------------------------------
+# Tables found by what stands in their header
+
+
+def find_by_header(html: str, needed: frozenset[str], known: frozenset[str], cells: bool = True) -> dict:
+    """The table whose header has all ``needed`` names and the most ``known`` ones, whatever its id.
+
+    Comments are read as markup too, because pages hide tables in them until a
+    script shows them.  Of equally good tables one outside comments wins, then
+    the first.  Rows of class ``thead`` are removed first, as in
+    ``extract_page``.  Returns ``found, table_id, in_comment, n_known, n_rows``
+    (body and footer rows) and ``columns, rows``, which stay empty without
+    ``cells``.
+    """
+    page = _parse(html)
+    roots = [(page.root, False)] + [(parse_html(c), True) for c in page.comments if "<table" in c.lower()]
+    best = None
+    for root, in_comment in roots:
+        elements = list(root.iter())
+        for tr in elements:
+            if tr.tag == "tr" and "thead" in tr.classes():
+                tr.detach()
+        for table in elements:
+            if table.tag != "table":
+                continue
+            sections = _sections(table)
+            names = {cell_text(c) for tr in _header_rows(sections) for c in row_cells(tr)}
+            if needed <= names and (best is None or len(known & names) > best[0]):
+                best = len(known & names), table, in_comment, sections
+    nothing = {"found": False, "table_id": None, "in_comment": None, "n_known": 0, "n_rows": 0, "columns": [], "rows": []}
+    if best is None:
+        return nothing
+    n_known, table, in_comment, sections = best
+    try:
+        columns, rows = lay_out(sections) if cells else ([], [])
+    except TableTooLarge:
+        return nothing
+    n_rows = len(sections["tbody"]) + len(sections["tfoot"])
+    return {
+        "found": True, "table_id": table.attrs.get("id"), "in_comment": in_comment, "n_known": n_known, "n_rows": n_rows,
+        "columns": columns, "rows": rows,
+    }

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from hoopframe import shipping
 from hoopframe.functions import htmltable
@@ -129,6 +130,37 @@ def extract_tables(
     return src.mapInArrow(_page_reader([f.name for f in passthrough], keep_html, list(fields)), schema)
 
 
+_BY_HEADER = {
+    "found": pa.bool_(), "table_id": pa.string(), "in_comment": pa.bool_(), "n_known": pa.int32(), "n_rows": pa.int64(),
+    "columns": pa.list_(pa.string()), "rows": pa.list_(pa.list_(pa.string())),
+}
+
+
+def tables_by_header(pages: DataFrame, needed: Sequence[str], known: Sequence[str], fields: Sequence[str] = tuple(_BY_HEADER)) -> DataFrame:
+    """Locate one table per page by the names in its header, so that renamed ids and tables in comments lose nothing.
+
+    ``pages`` is as for ``extract_tables``, and so are ``columns`` and ``rows``
+    of the result.  The table must have all ``needed`` names; the one with the
+    most ``known`` names wins.  ``fields`` chooses from ``found, table_id,
+    in_comment, n_known, n_rows, columns, rows``; cells are not laid out if
+    neither of the last two is asked for.
+    """
+    shipping.ship_library()
+    cells = "rows" in fields or "columns" in fields
+    needed, known = frozenset(needed), frozenset(known)
+    nothing = htmltable.find_by_header("", frozenset(("",)), known)
+    passthrough = [c for c in pages.columns if c != "html"]
+
+    def read_pages(batches):
+        for batch in batches:
+            found = [nothing if h is None else htmltable.find_by_header(h, needed, known, cells) for h in batch.column("html").to_pylist()]
+            arrays = [pa.array([f[name] for f in found], type=_BY_HEADER[name]) for name in fields]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, passthrough), *arrays], names=[*passthrough, *fields])
+
+    schema = T.StructType([pages.schema[c] for c in passthrough] + [T.StructField(n, from_arrow_type(_BY_HEADER[n])) for n in fields])
+    return spread(pages.select(*passthrough, "html")).mapInArrow(read_pages, schema)
+
+
 def table_cells(extracted: DataFrame, keys: list[str]) -> DataFrame:
     """One row per data cell: ``keys..., row_pos, col_pos, column, value``."""
     rows = extracted.select(*keys, "columns", F.posexplode("rows").alias("row_pos", "cells"))

@@ -98,3 +98,51 @@ def test_more_than_a_thousand_columns(spark, small_dir, monkeypatch):
     monkeypatch.setattr(requests, "requested_tables", lambda *a, **b: wide)
     got = requests.typed_wide_tables(spark, small_dir, urls.SPLITS)
     assert len(got.columns) == 1203 and got.dtypes[-1][1] == "bigint"
+
+
+@pytest.mark.parametrize("span", ["colspan", "rowspan"])
+def test_a_senseless_span_costs_only_its_own_table(spark, span):
+    good = table("<tr><td>1</td><td>2</td></tr>")
+    bad = table(f'<tr><td {span}="1000000000">x</td><td>y</td></tr>' * 20)
+    df = spark.createDataFrame([(1, good), (2, bad), (3, good)], "page_id bigint, html string").coalesce(1)
+    assert {r["page_id"]: (r["found"], r["rows"]) for r in extract.extract_tables(df, "t").collect()} == {
+        1: (True, [["1", "2"]]), 2: (False, []), 3: (True, [["1", "2"]]),
+    }
+
+
+def test_padding_counts_as_cells():
+    rows = '<tr><td colspan="100000">x</td></tr>' + "<tr><td>y</td></tr>" * 100
+    assert not htmltable.extract_page(table(rows), "t")["found"]
+
+
+LOG = "<thead><tr><th colspan=2>Games</th></tr><tr>{}</tr></thead><tbody>{}</tbody>"
+
+
+def log(names, n_rows, attrs=""):
+    head = "".join(f"<th>{n}</th>" for n in names.split())
+    return f"<table {attrs}>{LOG.format(head, '<tr class=thead><th>Date</th></tr>' + f'<tr>{head}</tr>'.replace('th>', 'td>') * n_rows)}</table>"
+
+
+def test_tables_are_found_by_their_header(spark):
+    """Made-up pages with decoys, tables in comments and renamed ids."""
+    decoy = log("Date Opp Tickets", 3, "id=pgl_basic")
+    cases = {
+        1: (decoy + log("GS Opp Date MP", 2, "id=renamed"), ("renamed", False, 4, 2)),
+        2: (log("Date Opp GS", 1) + log("Date Opp GS", 4, "id=later"), (None, False, 3, 1)),
+        3: (f"<!-- {log('Date Opp GS', 1, 'id=hidden')} -->{log('Date Opp GS', 2, 'id=shown')}", ("shown", False, 3, 2)),
+        4: (f"{log('Date Opp GS', 2)}<div><!-- {log('Date Opp GS BLK', 5, 'id=hidden')} --></div>", ("hidden", True, 4, 5)),
+        5: (decoy, (None, None, 0, 0)),
+        6: (f"<table id=outer><tr><td>{log('Date Opp GS', 3, 'id=inner')}</td></tr></table>", ("inner", False, 3, 3)),
+        7: (log("date Opp GS", 3), (None, None, 0, 0)),
+        8: ("", (None, None, 0, 0)),
+        9: ("<table><tr><th>Date<th>Opp<th>GS<tr><td>1<td>2<td>3</table>", (None, False, 3, 2)),
+    }
+    df = spark.createDataFrame([(k, html) for k, (html, _) in cases.items()] + [(10, None)], "page_id bigint, html string")
+    fields = ("table_id", "in_comment", "n_known", "n_rows")
+    got = {r[0]: tuple(r)[1:] for r in extract.tables_by_header(df, pages.NEEDED_NAMES, pages.KNOWN_NAMES, fields).collect()}
+    assert got == {k: want for k, (_, want) in cases.items()} | {10: (None, None, 0, 0)}
+
+    usable = df.selectExpr("page_id", "200 as status", "html")
+    games = pages.game_log_table(usable, ["page_id"], ["Opp", "MP"], table_id=None)
+    assert {r["page_id"] for r in games.collect()} == {1, 2, 3, 4, 6, 9}
+    assert [(r["Opp"], r["MP"]) for r in games.filter("page_id = 9").orderBy("row_pos").collect()] == [("2", None)]
