@@ -108,3 +108,15 @@ def parse_date(df: DataFrame, column: str, fmt: str = "yyyy-MM-dd", strict: bool
         bad = F.raise_error(F.concat(F.lit(f"invalid {fmt} date in column {column}: "), F.coalesce(text, F.lit("NULL"))))
         parsed = F.when(parsed.isNotNull(), parsed).otherwise(bad.cast("date"))
     return df.withColumn(column, parsed)
+
+
+def whole_number(column: str) -> Column:
+    """The number of a text that consists of digits only, else NULL."""
+    return F.when(qcol(column).rlike(r"^[0-9]+\z"), qcol(column).cast("bigint"))
+
+
+def playing_seconds(column: str) -> Column:
+    """The seconds of a playing time such as ``34:12``; NULL for other texts."""
+    minutes = r"^([0-9]+):([0-9]+)\z"
+    part = [F.regexp_extract(qcol(column), minutes, k).cast("bigint") for k in (1, 2)]
+    return F.when(qcol(column).rlike(minutes), 60 * part[0] + part[1])

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.functions import urls
+from hoopframe.functions.clean import playing_seconds
 from hoopframe.plans import requests
 from hoopframe.plans.games import SEASON_GAMES_SQL, merge_games
 from hoopframe.sources.tables import GAMELOG_ROWS, SPLITS_PAGES, read_table
@@ -27,13 +28,8 @@ def season_splits(games: DataFrame) -> DataFrame:
         "Month": F.substring("game_date", 1, 7),
         "Opponent": F.coalesce("opp", F.lit("0")),
     }
-    minutes = r"^([0-9]+):([0-9]+)\z"
-    seconds = F.when(
-        F.col("mp").rlike(minutes),
-        60 * F.regexp_extract("mp", minutes, 1).cast("bigint") + F.regexp_extract("mp", minutes, 2).cast("bigint"),
-    )
     played = games.filter(F.col("pts").rlike(r"^[0-9]+\z")).select(
-        "player", "season", F.col("pts").cast("bigint").alias("pts"), F.coalesce(seconds, F.lit(0)).alias("seconds"),
+        "player", "season", F.col("pts").cast("bigint").alias("pts"), F.coalesce(playing_seconds("mp"), F.lit(0)).alias("seconds"),
         F.when(F.col("gs") == "1", 1).otherwise(0).alias("gs"),
         F.explode(F.array(*[F.struct(F.lit(k).alias("split"), v.alias("value")) for k, v in splits.items()])).alias("s"),
     )
