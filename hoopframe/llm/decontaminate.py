@@ -72,28 +72,35 @@ def template(text: str | None) -> tuple[list[str], dict[int, str]]:
 def template_windows(text: str | None, sizes: Iterable[int] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[int, str]]:
     """Positions, hashes and sizes of the windows that say enough, and the replaced values.
 
-    Without ``sizes`` the text is an item: it has windows of ``WINDOW`` words,
-    or a single one if it is shorter.  As little of a short item may be left
-    beside its placeholders, and a name at its start looks like any word,
-    windows under ``WINDOW`` words are also hashed as they are written.  Those
-    have negative sizes.
+    Windows are hashed with their placeholders, or as they are written; the
+    latter have negative sizes.  Without ``sizes`` the text is an item: it has
+    windows of ``WINDOW`` words, or a single one if it is shorter.  Too little
+    may be left of an item beside its placeholders: sums consist of little but
+    numbers.  So items without a window that says enough are hashed as written,
+    and short items both ways, as a name at their start looks like any word.
     """
     words, slots = template(text)
-    is_item = sizes is None
+    written = [slots.get(k, w) for k, w in enumerate(words)]
     filled = np.zeros(len(words) + 1, dtype=np.int64)
     filled[[k + 1 for k in slots]] = 1
     filled = np.cumsum(filled)
     found = [(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64), 0)]
-    for size in [min(WINDOW, len(words))] if is_item else sizes:
+    wanted = [min(WINDOW, len(words)), -min(WINDOW, len(words))] if sizes is None else sizes
+    for signed in wanted:
+        size = abs(signed)
         if not 0 < size <= len(words):
             continue
         literals = size - (filled[size:] - filled[:-size])
-        good = np.flatnonzero(literals >= min(MIN_LITERALS, size))
-        found.append((good, shingle_hashes(words, size)[good], size))
-        if size < WINDOW and slots:
-            written = [slots.get(k, w) for k, w in enumerate(words)]
-            good = np.flatnonzero((literals < size) & (literals >= is_item))
-            found.append((good, shingle_hashes(written, size)[good], -size))
+        if signed > 0:
+            good = literals >= min(MIN_LITERALS, size)
+        elif sizes is not None:
+            good = literals >= 0
+        elif size < WINDOW:
+            good = (literals > 0) & (literals < size)
+        else:
+            good = np.full(len(literals), len(found[-1][0]) == 0)
+        places = np.flatnonzero(good)
+        found.append((places, shingle_hashes(words if signed > 0 else written, size)[places], signed))
     places, hashes, lengths = zip(*found, strict=True)
     return np.concatenate(places), np.concatenate(hashes), np.repeat(lengths, [len(p) for p in places]), slots
 
@@ -123,7 +130,7 @@ def _window_rows(
                     rows += [i] * len(at)
                     places += at.tolist()
                     found.append(hashes)
-                    lengths += np.abs(spans).tolist()
+                    lengths += spans.tolist()
                     values += [
                         _SLOT_SEPARATOR.join(slots[k] for k in range(p, p + n) if k in slots)
                         for p, n in zip(at.tolist(), spans.tolist(), strict=True)
@@ -184,10 +191,11 @@ def find_leaks(
     ``share`` is the part of the item's windows that the document holds, and
     ``changed`` says that some numbers, names or units differ.  An item of
     fewer than eight words counts as one window, and is found in texts of any
-    length.  NULL and empty texts, and
-    items of placeholders only, match nothing.  Rows with the same key count as
+    length.  An item that is little but numbers, names and units is only found as
+    it is written, and if it has fewer than eight words and no other ones, not at
+    all.  NULL and empty texts match nothing.  Rows with the same key count as
     one document, and a NULL key or item id is a value like others.  Other
-    columns are not read.
+    columns are not read.  Empty tables give an empty result.
     """
     items = _window_rows(benchmark, item, item_text, ("item", "item_at", "window", "item_slots")).distinct()
     sizes = items.groupBy("item").agg(F.countDistinct("item_at").alias("item_windows"))

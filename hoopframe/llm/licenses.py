@@ -17,6 +17,7 @@ for the words in which they differ.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,7 +72,7 @@ NOTICES = {
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction, including without limitation the rights to "
+        'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to '
         "use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ],
     "Apache-2.0": [
@@ -124,7 +125,14 @@ class NoticeFinder:
         split = [(name, license_words(t)) for name, texts in notices.items() for t in texts]
         self.short = [(name, words) for name, words in split if 0 < len(words) < SHINGLE]
         split = [(name, words) for name, words in split if len(words) >= SHINGLE]
-        self.templates = [(name, np.unique(shingle_hashes(words, SHINGLE)), len(words)) for name, words in split]
+        #: Names, positions of each shingle, and lengths in words.
+        self.templates: list[tuple[str, dict[int, list[int]], int]] = []
+        for name, words in split:
+            places: dict[int, list[int]] = {}
+            for k, h in enumerate(shingle_hashes(words, SHINGLE).tolist()):
+                places.setdefault(h, []).append(k)
+            self.templates.append((name, places, len(words)))
+        self.wanted = [np.array(sorted(places), dtype=np.uint64) for _, places, _ in self.templates]
         if sum(len(words) for _, words in self.short + split) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"notices may have {MAX_TEMPLATE_WORDS} words in all, as every task holds them")
         windows = []
@@ -156,25 +164,49 @@ class NoticeFinder:
                 found.update((int(at) * STRIDE, int(k)) for k in self.owners[band][lo:hi])
         return found
 
+    def occurrences(self, hashes: np.ndarray, k: int, windows: list[int]) -> Iterator[tuple[int, float, int, int]]:
+        """Shingles found, containment, first and end word of each place around the windows where template ``k`` stands.
+
+        The template's shingles are lined up by their positions: where they begin
+        anew, so does another notice.
+        """
+        _, places, words = self.templates[k]
+        least = self.least * len(places)
+        seen: set[int] = set()
+        begin = end = done = 0
+        last = -1
+        for window in sorted(windows):
+            near = slice(max(done, window - words), window + WINDOW + words)
+            done = max(done, near.stop)
+            for at in (np.flatnonzero(np.isin(hashes[near], self.wanted[k])) + near.start).tolist():
+                shingle = int(hashes[at])
+                place = next((p for p in places[shingle] if p > last), None)
+                if not seen or place is None or at - begin > 2 * words:
+                    if seen and len(seen) >= least:
+                        yield len(seen), len(seen) / len(places), begin, end
+                    seen, begin, place = set(), at, places[shingle][0]
+                seen.add(shingle)
+                last, end = place, at + SHINGLE
+        if seen and len(seen) >= least:
+            yield len(seen), len(seen) / len(places), begin, end
+
     def find(self, text: str | None) -> list[tuple[str, int, int, float]]:
         """``license, first word, end word, containment`` of each notice; of those that overlap the one with the most shingles."""
         text_words = license_words(text)
         found = [(1, 1.0, name, at, at + len(notice)) for name, notice in self.short for at in places_of(notice, text_words)]
-        hashes = shingle_hashes(text_words, SHINGLE) if len(text_words) >= SHINGLE else ()
+        hashes = shingle_hashes(text_words, SHINGLE) if len(text_words) >= SHINGLE else np.empty(0, dtype=np.uint64)
+        windows: dict[int, list[int]] = {}
         for at, k in self.candidates(hashes) if len(hashes) else ():
-            name, wanted, words = self.templates[k]
-            begin = max(0, at - words)
-            near = hashes[begin : at + WINDOW + words]
-            hits = np.flatnonzero(np.isin(near, wanted))
-            matched = len(np.unique(near[hits]))
-            share = matched / len(wanted)
-            if share >= self.least:
-                found.append((matched, share, name, begin + int(hits[0]), begin + int(hits[-1]) + SHINGLE))
-        out: list[tuple[str, int, int, float]] = []
+            windows.setdefault(k, []).append(at)
+        for k, places in windows.items():
+            found += [(n, share, self.templates[k][0], begin, end) for n, share, begin, end in self.occurrences(hashes, k, places)]
+        # Sorted by their places, notices that were chosen can only overlap their neighbours.
+        out: list[tuple[int, int, str, float]] = []
         for _, share, name, begin, end in sorted(set(found), key=lambda x: (-x[0], -x[1], x[2:])):
-            if all(end <= b or begin >= e for _, b, e, _ in out):
-                out.append((name, begin, end, share))
-        return sorted(out, key=lambda x: x[1])
+            at = bisect(out, (begin,))
+            if (at == 0 or out[at - 1][1] <= begin) and (at == len(out) or out[at][0] >= end):
+                out.insert(at, (begin, end, name, share))
+        return [(name, begin, end, share) for begin, end, name, share in out]
 
 
 def find_licenses(
@@ -184,8 +216,9 @@ def find_licenses(
     """``<key>, license, first_word, end_word, containment``: a row for each notice in a text.
 
     Words are runs of letters and digits, counted from 0.  NULL, empty and
-    notice-free texts give no row; repeated rows give their notices again.
-    Other columns are not read.
+    notice-free texts give no row, and neither do empty tables; repeated rows
+    give their notices again.  Other columns are not read.  The notices may have
+    ``MAX_TEMPLATE_WORDS`` words in all, as every task holds them.
     """
     finder = NoticeFinder(notices, min_containment)
 

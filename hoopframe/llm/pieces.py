@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import pairwise
 
 BLANK = " "
@@ -99,10 +100,36 @@ class PieceModel:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def merged(self, text: str) -> list[int]:
-        """The pieces that merging leaves of known characters."""
-        for parts in self._merges(text):
-            pass
-        return [self.ids[p] for p in parts]
+        """The pieces that merging leaves of known characters.
+
+        Merges wait in a heap, so that long runs of blanks take little more time
+        for each character than short ones.
+        """
+        parts: list[str | None] = list(text)
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        waiting: list[tuple[float, int, str]] = []
+
+        def offer(left: int) -> None:
+            right = after[left] if left >= 0 else len(parts)
+            piece = parts[left] + parts[right] if right < len(parts) else None
+            if piece in self.ids:
+                heappush(waiting, (-self.ranks[self.ids[piece]], left, piece))
+
+        for k in range(len(parts) - 1):
+            offer(k)
+        while waiting:
+            _, left, piece = heappop(waiting)
+            right = after[left]
+            # Either part may have been merged with another one meanwhile.
+            if parts[left] is None or right >= len(parts) or parts[left] + parts[right] != piece:
+                continue
+            parts[left], parts[right] = piece, None
+            after[left] = after[right]
+            if after[left] < len(parts):
+                before[after[left]] = left
+            offer(left)
+            offer(before[left])
+        return [self.ids[p] for p in parts if p is not None]
 
     def _edge(self, piece: str) -> tuple[bool, list[tuple[str, float]], list[tuple[str, float]]]:
         """Whether merging builds a piece, and what stands at its left and right edge meanwhile.

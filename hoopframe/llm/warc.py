@@ -97,6 +97,7 @@ class _Inflated(io.RawIOBase):
         self.source, self.left = source, size
         self.member = zlib.decompressobj(31)
         self.rest = b""
+        self.inside = False
 
     def readable(self) -> bool:
         return True
@@ -108,7 +109,10 @@ class _Inflated(io.RawIOBase):
                 if self.left is not None:
                     self.left -= len(self.rest)
                 if not self.rest:
+                    if self.inside and not self.member.eof:
+                        raise ValueError("the archive ends within a gzip member")
                     return 0
+                self.inside = True
             if self.member.eof:
                 self.member = zlib.decompressobj(31)
             data = self.member.decompress(self.rest, len(out))

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import io
 import os
 import random
 import re
@@ -199,3 +200,44 @@ def test_archives_hold_each_record_as_a_member(spark, tmp_path):
     (tmp_path / "bad" / "x.gz").write_bytes(gzip.compress(b"no archive"))
     with pytest.raises(Exception, match="no WARC record"):
         warc.normalise_archives(spark, str(tmp_path / "bad"), str(tmp_path / "out"))
+
+
+def test_each_of_many_notices_has_its_own_place():
+    """Texts put together from notices, some side by side, and made-up words; what was put in is what has to be found."""
+    finder = licenses.NoticeFinder(licenses.NOTICES, licenses.MIN_CONTAINMENT)
+    rng = random.Random(12)
+    notices = [(name, t) for name, texts in licenses.NOTICES.items() for t in texts if name != "BSD"]
+    for _ in range(150):
+        text, want, at = [], [], 0
+        for _ in range(rng.randrange(1, 9)):
+            name, part = (None, " ".join(rng.choice("red green blue".split()) for _ in range(rng.randrange(1, 70))))
+            if rng.random() < 0.7:
+                name, part = rng.choice(notices)
+            size = len(licenses.license_words(part))
+            want += [(name, at, at + size, 1.0)] if name else []
+            text.append(part)
+            at += size
+        assert finder.find("\n".join(text)) == want
+    many = finder.find("Released under the MIT License. " * 20_000)
+    assert len(many) == 20_000 and many[-1][1:3] == (99_995, 100_000)
+
+
+def test_archives_cut_anywhere_are_noticed():
+    """A made-up archive of one gzip stream, cut at each of its bytes."""
+    record = b"WARC/1.1\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
+    data = gzip.compress(record * 40)
+    for cut in range(1, len(data)):
+        stream = io.BufferedReader(warc._Inflated(io.BytesIO(data[:cut])))
+        with pytest.raises(ValueError, match="ends within"):
+            while stream.read(1 << 16):
+                pass
+    assert io.BufferedReader(warc._Inflated(io.BytesIO(data))).read() == record * 40
+
+
+def test_long_runs_of_blanks_merge_fast():
+    piece_model = PieceModel(model_path())
+    for size in (2, 3, 7, 40, 333):
+        for parts in piece_model._merges(" " * size):
+            pass
+        assert piece_model.merged(" " * size) == [piece_model.ids[p] for p in parts]
+    assert sum(len(piece_model.texts[k]) for k in piece_model.merged(" " * 300_000)) == 300_000

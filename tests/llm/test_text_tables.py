@@ -224,3 +224,45 @@ def test_digest_depends_on_the_set_only():
     a = similar.shingle_set("a b c d e f a b c d e f")
     assert len(a) == len(shingles("a b c d e f a b c d e f"))
     assert len(hashlib.sha256(similar.set_digest(a)).digest()) == 32
+
+
+def test_sums_are_found_as_they_are_written(spark):
+    """Made-up items of little but numbers."""
+    benchmark = spark.createDataFrame(
+        [(1, "What is 12 + 34 + 56 + 78 + 90 + 11 + 13?"), (2, "3 1 4 1 5 9 2 6 5 3"), (3, ITEM)], "item_id bigint, text string"
+    )
+    rows = [
+        (1, "Some words first. What is 12 + 34 + 56 + 78 + 90 + 11 + 13? It is 294."), (2, "What is 12 + 34 + 56 + 78 + 91 + 11 + 14? Hard."),
+        (3, "the digits are 3 1 4 1 5 9 2 6 5 3 and so on"), (4, "the digits are 3 1 4 2 5 9 2 7 5 3 and so on"), (5, f"so {ITEM}"),
+    ]
+    got = decontaminate.find_leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(1, 1), (3, 2), (5, 3)]
+
+
+def test_leaks_equal_brute_force(spark):
+    """Verbatim pieces of made-up items, long and short ones, in made-up documents."""
+    rng = random.Random(21)
+
+    def sentence(n):
+        return " ".join(rng.choice([str(rng.randrange(100)), *words(rng, 3)]) for _ in range(n))
+
+    items = [(k, sentence(rng.randrange(3, 30))) for k in range(60)]
+    docs = []
+    for k in range(200):
+        item = rng.choice(items)[1].split()
+        size = rng.randrange(1, len(item) + 1)
+        at = rng.randrange(len(item) - size + 1)
+        docs.append((k, f"{sentence(rng.randrange(20))} {' '.join(item[at : at + size])} {sentence(rng.randrange(20))}"))
+    want = set()
+    for i, item in items:
+        sizes = set(decontaminate.template_windows(item)[2].tolist())
+        for d, doc in docs:
+            own = set(zip(*decontaminate.template_windows(item)[:2]))
+            there = set(decontaminate.template_windows(doc, sizes)[1].tolist())
+            if own and len({p for p, h in own if int(h) in there}) >= decontaminate.MIN_SHARE * len({p for p, _ in own}):
+                want.add((d, i))
+    schema = "bigint, text string"
+    got = decontaminate.find_leaks(spark.createDataFrame(docs, f"doc_id {schema}"), spark.createDataFrame(items, f"item_id {schema}"))
+    found = {(r["doc_id"], r["item_id"]) for r in got.collect()}
+    # Windows may stand there with values that do not fit, so the plain comparison finds no fewer.
+    assert found <= want and {(d, i) for d, doc in docs for i, item in items if f" {item} " in f" {doc} "} <= found and len(found) > 50
