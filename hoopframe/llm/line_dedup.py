@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopframe import workspace
+from hoopframe.llm.names import free_names
 from hoopframe.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -168,17 +169,18 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     Rows with the same ``doc_id`` count as one document.  A NULL ``doc_id`` is
     a document of its own that never keeps a repeated line.
     """
+    loser, lost_keys = free_names(docs, "loser", "lost_keys")
     lost = repeated_lines(docs, min_chars, min_docs, bits)
-    lost = lost.groupBy("doc_id").agg(F.collect_list("key").alias("_lost_keys"))
+    lost = lost.groupBy(F.col("doc_id").alias(loser)).agg(F.collect_list("key").alias(lost_keys))
     docs = docs.drop("n_lines", "n_dropped")
     names = docs.columns
     # The lists are the built side, so texts are neither sorted nor held.
-    joined = docs.join(lost.withColumnRenamed("doc_id", "_lost_id").hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_lost_id")), "left").drop("_lost_id")
+    joined = docs.join(lost.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col(loser)), "left").drop(loser)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, lines, dropped = [], [], []
-            for text, keys in zip(batch.column("text"), batch.column("_lost_keys"), strict=True):
+            for text, keys in zip(batch.column("text"), batch.column(lost_keys), strict=True):
                 text, keys = text.as_py() or "", keys.as_py()
                 n = text.count("\n") + 1
                 if keys:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopframe import workspace
+from hoopframe.llm.names import free_names
 from hoopframe.llm.pieces import BLANK_SIGN, BPE, MEMORY, PieceModel, model_path
 from hoopframe.operators.partitioning import spread
 from hoopframe.sources.tables import read_table
@@ -166,13 +167,17 @@ def decode_ids(df: DataFrame, model_file: str | None = None, ids: str = "ids", t
 
 
 def encode_and_restore(df: DataFrame) -> DataFrame:
-    """``df`` with ``ids, restored`` in place of its ``text``; ``restored`` says that decoding the ids gave the text back."""
+    """``df`` with ``ids, restored`` in place of its ``text``; ``restored`` says that decoding the ids gave the text back.
+
+    NULL and empty texts have no ids and come back as empty ones; an empty table stays empty.
+    """
+    name = free_names(df, "digest")[0]
     digest = F.sha2(F.replace(F.coalesce("text", F.lit("")), F.lit(BLANK_SIGN), F.lit(" ")), 256)
-    encoded = encode_texts(df.withColumn("_digest", digest))
+    encoded = encode_texts(df.withColumn(name, digest))
     # Stored in between, so that an executor never holds the processes of both steps at once.
     encoded = workspace.materialize(encoded, workspace.run_dir(df.sparkSession, "piece_ids"))
     decoded = decode_ids(encoded, keep_ids=True)
-    return decoded.withColumn("restored", F.sha2("text", 256) == F.col("_digest")).drop("text", "_digest")
+    return decoded.withColumn("restored", F.sha2("text", 256) == F.col(name)).drop("text", name)
 
 
 def encode_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

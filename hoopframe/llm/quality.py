@@ -22,12 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe import workspace
+from hoopframe.llm.names import free_names
 from hoopframe.sources.tables import read_table
 
 MIN_WORDS = 50
 MIN_LINE_DOCS = 20
 MAX_LINE_SHARE = 0.01
 MIN_LEFT = 0.3
+#: So many keys of common lines, of 8 bytes each, are sent to all tasks; more are joined by a shuffle.
+BROADCAST_LINES = 2_000_000
 
 _BLANK = r"\x20\x09-\x0D"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -127,6 +130,10 @@ def common_lines(docs: DataFrame, min_line_docs: int, max_line_share: float) ->
         .filter(F.col("n") > max_line_share * F.col("host_docs"))
         .select("line")
     )
+    common = workspace.materialize(common, workspace.run_dir(docs.sparkSession, "common_lines"))
+    if common.count() <= BROADCAST_LINES:
+        # Found where they are read, lines need no shuffle, however many documents hold one.
+        common = F.broadcast(common)
     # Repeated rows have equal lines at equal places and count once.
     return lines.join(common, "line").select("doc_id", "row_key", "at", "line", "chars").distinct()
 
@@ -182,11 +189,13 @@ def judge_documents(
 
 def keep_good_documents(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns, and without the lines that another document keeps."""
-    judged = judge_documents(docs, host, **limits).filter("kept")
-    judged = judged.select(F.col("row_key").alias("_row_key"), F.col("lost_lines").alias("_lost")).dropDuplicates(["_row_key"])
-    kept = docs.join(judged, F.xxhash64("doc_id", F.col(host), "text") == F.col("_row_key"))
-    left = F.filter(F.split("text", "\n", -1), lambda x: ~F.array_contains("_lost", _line_key(F.col(host), x)))
-    text = F.when(F.size("_lost") > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
+    key, number, lost = free_names(docs, "row_key", "number", "lost")
+    judged = judge_documents(docs, host, **limits).filter("kept").dropDuplicates(["row_key", "doc_id"])
+    judged = judged.select(F.col("row_key").alias(key), F.col("doc_id").alias(number), F.col("lost_lines").alias(lost))
+    same = (F.xxhash64("doc_id", F.col(host), "text") == F.col(key)) & F.col("doc_id").eqNullSafe(F.col(number))
+    kept = docs.join(judged, same)
+    left = F.filter(F.split("text", "\n", -1), lambda x: ~F.array_contains(lost, _line_key(F.col(host), x)))
+    text = F.when(F.size(lost) > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
     return kept.withColumn("text", text).select(*docs.columns)
 
 
