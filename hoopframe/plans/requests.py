@@ -321,9 +321,12 @@ def typed_wide_tables(
         schema = {r["column"]: r["type"] for r in summary.orderBy("first_pos", "column").collect()}
     names = list(schema)
     out_names = _wide_names(names, set(keys + ["row_pos"]))
-    rows = extract.data_rows(tables, keys)
+    # Where a page has each column is found once a page, before its rows are taken apart.
+    places = F.array(*[F.array_position("columns", n).cast("int") - 1 for n in names]).cast("array<int>")
+    rows = tables.select(*keys, places.alias("places"), F.posexplode("rows").alias("row_pos", "cells"))
+    cells = {n: F.get("cells", F.get("places", F.lit(k))) for k, n in enumerate(names)}
     return rows.select(
-        *keys, "row_pos", *[types.typed_cell(extract.cell_under(n), schema[n]).alias(out_names[n]) for n in names]
+        *keys, F.col("row_pos").cast("long").alias("row_pos"), *[types.typed_cell(cells[n], schema[n]).alias(out_names[n]) for n in names]
     )
 
 

@@ -57,7 +57,8 @@ def suggest_names(unknown: DataFrame, registry: DataFrame, most: int = MAX_DISTA
     ``unknown`` has ``player_name``, ``registry`` has ``player`` and ``url``.
     ``distance`` counts the letters to insert, delete or replace.  All players
     at the least distance are given if it is at most ``most``; otherwise the
-    name has one row of NULLs.
+    name has one row of NULLs.  Names much longer than any registered one are not
+    taken apart, as they cannot match.
     """
     asked = with_plain_names(unknown, "player_name")
     known = with_plain_names(registry.select("player", "url"), "player")
@@ -66,7 +67,8 @@ def suggest_names(unknown: DataFrame, registry: DataFrame, most: int = MAX_DISTA
         plain = names.select(F.col("plain").alias(label)).distinct()
         return plain.withColumn("form", F.explode(shortened(F.col(label), most)))
 
-    pairs = forms(asked, "asked").join(forms(known, "known"), "form").select("asked", "known").distinct()
+    longest = known.agg(F.max(F.length("plain"))).first()[0] or 0
+    pairs = forms(asked.filter(F.length("plain") <= longest + most), "asked").join(forms(known, "known"), "form").select("asked", "known").distinct()
     pairs = pairs.withColumn("distance", F.levenshtein("asked", "known", most)).filter("distance >= 0")
     # At most ``most + 1`` distances are possible, so the names of each are gathered before the least one is taken.
     closest = pairs.groupBy("asked").agg(F.min("distance").alias("distance"))

@@ -70,3 +70,11 @@ def test_totals_are_compared_by_column(spark):
     assert {r["page_id"]: (r["adds_up"], r["wrong"]) for r in rows.collect()} == {
         1: (True, ""), 2: (True, ""), 3: (False, "G,PTS"), 4: (None, None), 5: (None, None)
     }
+
+
+def test_a_name_of_very_many_letters_only_goes_unanswered(spark):
+    """Made-up names."""
+    unknown = spark.createDataFrame([("x" * 100_000,), ("Jon Doe",)], "player_name string")
+    registry = spark.createDataFrame([("John Doe", "u")], "player string, url string")
+    got = {len(r["player_name"]): r["player"] for r in suggest_names(unknown, registry).collect()}
+    assert got == {100_000: None, 7: "John Doe"}
