@@ -29,8 +29,6 @@ MIN_WORDS = 50
 MIN_LINE_DOCS = 20
 MAX_LINE_SHARE = 0.01
 MIN_LEFT = 0.3
-#: So many keys of common lines, of 8 bytes each, are sent to all tasks; more are joined by a shuffle.
-BROADCAST_LINES = 2_000_000
 
 _BLANK = r"\x20\x09-\x0D"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -130,10 +128,6 @@ def common_lines(docs: DataFrame, min_line_docs: int, max_line_share: float) ->
         .filter(F.col("n") > max_line_share * F.col("host_docs"))
         .select("line")
     )
-    common = workspace.materialize(common, workspace.run_dir(docs.sparkSession, "common_lines"))
-    if common.count() <= BROADCAST_LINES:
-        # Found where they are read, lines need no shuffle, however many documents hold one.
-        common = F.broadcast(common)
     # Repeated rows have equal lines at equal places and count once.
     return lines.join(common, "line").select("doc_id", "row_key", "at", "line", "chars").distinct()
 
