@@ -7,12 +7,16 @@
 3. Candidates are compared value by value.  After every few values the
    probability that the pair still reaches the threshold follows from Bayes'
    rule, and pairs for which it is below ``TOLERANCE`` are dropped.
-4. What is left forms clusters.  Their documents meet with their whole shingle
-   sets, and the similarity of each remaining pair is computed exactly.
-
-Pairs are compared inside tasks and never become rows: tasks return how many
-links each set has, and as many edges as connect what belongs together.  A
-bucket or cluster of many sets is dealt out as pairs of blocks of ``BLOCK`` sets.
+4. Sets with a pair left meet again in the same bucket, now with their whole
+   shingles, and the similarity of each such pair is computed exactly.  Classes
+   are joined from the pairs that pass.
+
+A pair that shares several bands counts in the first of them only, so each pair
+is compared once, and sets that share no band never meet, however long the chain
+of similar texts between them.  Pairs are compared inside tasks and never become
+rows: tasks return how many links each set has, and as many edges as connect what
+belongs together.  A bucket of many sets is dealt out as pairs of blocks of
+``BLOCK`` sets.
 """
 
 from __future__ import annotations
@@ -48,7 +52,10 @@ def set_digest(shingles: np.ndarray) -> bytes:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, set_id, bands, signature`` of the documents that have words."""
+    """``doc_id, set_id, bands, signature`` of the documents that have words.
+
+    A signature is one byte of each MinHash value, then the eight bytes of each band's key.
+    """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = signature_factors(BANDS * BAND_ROWS)
@@ -65,7 +72,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 rows.append(i)
                 ids.append(set_digest(shingles))
                 bands.append(key.view(np.int64))
-                signatures.append(least.astype(np.uint8).tobytes())
+                signatures.append(least.astype(np.uint8).tobytes() + key.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(ids, pa.binary()),
@@ -165,36 +172,49 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[dict
 
 
 def _pairs_of(rows: dict[str, list], least: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Promising pairs among the rows of one meeting of blocks."""
-    signatures = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint8).reshape(len(rows["signature"]), -1)
+    """Promising pairs among the rows of one meeting of blocks, without those that share an earlier band."""
+    whole = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint8).reshape(len(rows["signature"]), -1)
+    values = BANDS * BAND_ROWS
+    signatures, bands = whole[:, :values], np.ascontiguousarray(whole[:, values:]).view(np.int64)
     if rows["left"][0] == rows["right"][0]:
-        return promising_pairs(signatures, signatures, least, same=True)
-    block = np.array(rows["block"])
-    a, b = np.flatnonzero(block == rows["left"][0]), np.flatnonzero(block == rows["right"][0])
-    i, j = promising_pairs(signatures[a], signatures[b], least, same=False)
-    return a[i], b[j]
+        i, j = promising_pairs(signatures, signatures, least, same=True)
+    else:
+        block = np.array(rows["block"])
+        a, b = np.flatnonzero(block == rows["left"][0]), np.flatnonzero(block == rows["right"][0])
+        i, j = promising_pairs(signatures[a], signatures[b], least, same=False)
+        i, j = a[i], b[j]
+    for k in range(rows["pos"][0]):
+        new = bands[i, k] != bands[j, k]
+        i, j = i[new], j[new]
+    return i, j
 
 
-def candidate_edges(sets: DataFrame, threshold: float) -> DataFrame:
-    """``a, b``: edges that connect the sets of promising pairs, from ``sets (set_id, bands, signature)``."""
-    banded = sets.select("set_id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(
+def candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """``set_id, pos, band``: the buckets in which a set has a promising pair, from ``sets (set_id, bands, signature)``."""
+    banded = sets.select("set_id", F.posexplode("bands").alias("pos", "band"))
+    buckets = banded.groupBy("pos", "band").agg(
         F.count("*").alias("size"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"), F.min("set_id").alias("least")
     )
-    # Near copies share most bands, and buckets of the same sets need one comparison.
-    buckets = buckets.filter("size > 1").groupBy("members", "size", "least").agg(F.min("band").alias("band"))
-    members = banded.join(buckets.select("band", "size"), "band").join(sets.select("set_id", "signature"), "set_id")
+    # Near copies share most bands.  Of buckets of the same sets the first is the one where their pairs count.
+    buckets = buckets.filter("size > 1").groupBy("members", "size", "least").agg(F.min(F.struct("pos", "band")).alias("first"))
+    buckets = buckets.select("first.pos", "first.band", "size")
+    members = banded.join(buckets, ["pos", "band"]).join(sets.select("set_id", "signature"), "set_id")
 
     least = least_agreement(threshold)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches, ["band", "left", "right"]):
-            ids = rows["set_id"]
-            edges = forest(*_pairs_of(rows, least), len(ids))
-            if edges:
-                yield pa.RecordBatch.from_pydict({"a": [ids[x] for x, _ in edges], "b": [ids[y] for _, y in edges]})
+            paired = np.unique(np.concatenate(_pairs_of(rows, least)))
+            if len(paired):
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([rows["set_id"][k] for k in paired], pa.binary()),
+                        pa.array([rows["pos"][0]] * len(paired), pa.int32()), pa.array([rows["band"][0]] * len(paired), pa.int64()),
+                    ],
+                    names=["set_id", "pos", "band"],
+                )
 
-    return _by_block_pairs(members, "band").mapInArrow(compare, "a binary, b binary")
+    return _by_block_pairs(members, "band").mapInArrow(compare, "set_id binary, pos int, band bigint").distinct()
 
 
 def _exact(shingles: list[np.ndarray], i: np.ndarray, j: np.ndarray, threshold: float) -> np.ndarray:
@@ -215,18 +235,14 @@ def _exact(shingles: list[np.ndarray], i: np.ndarray, j: np.ndarray, threshold:
     return good
 
 
-def exact_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, threshold: float) -> DataFrame:
+def exact_links(docs: DataFrame, sets: DataFrame, met: DataFrame, threshold: float) -> DataFrame:
     """``set_id, links`` with the linked documents found in each place, and ``a, b`` edges (in rows of their own)."""
-    roots = clusters.select("root").distinct().select(F.col("root").alias("node"), "root")
-    placed = clusters.unionByName(roots)
-    counted = placed.groupBy("root").agg(F.count("*").alias("size"))
-    wanted = (
-        sets.select("set_id", "copies", "signature", F.col("named_doc").alias("wanted_doc"))
-        .join(placed.withColumnRenamed("node", "set_id"), "set_id")
-        .join(counted, "root")
-    )
+    sizes = met.groupBy("pos", "band").agg(F.count("*").alias("size"))
+    # A set has one place for each band at most.
+    places = met.join(sizes, ["pos", "band"]).groupBy("set_id").agg(F.collect_list(F.struct("pos", "band", "size")).alias("places"))
+    wanted = sets.select("set_id", "copies", "signature", F.col("named_doc").alias("wanted_doc")).join(places, "set_id")
     texts = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("wanted_doc"))).drop("wanted_doc")
-    columns = ["root", "set_id", "copies", "signature", "size"]
+    columns = ["set_id", "copies", "signature", "places"]
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,12 +254,13 @@ def exact_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, threshold
                 rows = part.select(columns).take(pa.array(kept, pa.int64()))
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([found[k].tobytes() for k in kept], pa.binary())], names=[*columns, "shingles"])
 
-    members = texts.mapInArrow(with_shingles, "root binary, set_id binary, copies bigint, signature binary, size bigint, shingles binary")
+    kinds = "set_id binary, copies bigint, signature binary, places array<struct<pos:int,band:bigint,size:bigint>>, shingles binary"
+    members = texts.mapInArrow(with_shingles, kinds).select("*", F.inline("places")).drop("places")
 
     least = least_agreement(threshold)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _groups(batches, ["root", "left", "right"]):
+        for rows in _groups(batches, ["band", "left", "right"]):
             # Repeated rows of a document come several times.
             first = {s: k for k, s in reversed(list(enumerate(rows["set_id"])))}
             rows = {c: [v[k] for k in first.values()] for c, v in rows.items()}
@@ -264,7 +281,7 @@ def exact_links(docs: DataFrame, sets: DataFrame, clusters: DataFrame, threshold
                 names=["a", "b", "links"],
             )
 
-    return _by_block_pairs(members, "root").mapInArrow(verify, "a binary, b binary, links bigint")
+    return _by_block_pairs(members, "band").mapInArrow(verify, "a binary, b binary, links bigint")
 
 
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, largest: bool = False) -> DataFrame:
@@ -287,8 +304,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, largest: bo
         pick("doc_id").alias("named_doc"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("signature").alias("signature")
     )
     sets = workspace.materialize(sets, f"{folder}/sets")
-    clusters = connected_components(candidate_edges(sets, threshold))
-    found = workspace.materialize(exact_links(docs, sets, clusters, threshold), f"{folder}/links")
+    met = workspace.materialize(candidates(sets, threshold), f"{folder}/candidates")
+    found = workspace.materialize(exact_links(docs, sets, met, threshold), f"{folder}/links")
     groups = connected_components(found.filter("b is not null").select("a", "b"))
 
     links = found.filter("b is null").groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
