@@ -29,6 +29,7 @@ MIN_WORDS = 50
 MIN_LINE_DOCS = 20
 MAX_LINE_SHARE = 0.01
 MIN_LEFT = 0.3
+SALTS = 8
 
 _BLANK = r"\x20\x09-\x0D"
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -128,8 +129,11 @@ def common_lines(docs: DataFrame, min_line_docs: int, max_line_share: float) ->
         .filter(F.col("n") > max_line_share * F.col("host_docs"))
         .select("line")
     )
+    # A very common line is spread over SALTS tasks; the few common ones are repeated for each.
+    common = common.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    lines = lines.withColumn("salt", F.pmod("row_key", F.lit(SALTS)).cast("int"))
     # Repeated rows have equal lines at equal places and count once.
-    return lines.join(common, "line").select("doc_id", "row_key", "at", "line", "chars").distinct()
+    return lines.join(common, ["line", "salt"]).select("doc_id", "row_key", "at", "line", "chars").distinct()
 
 
 def lost_lines(common: DataFrame, passed: DataFrame, largest: bool) -> DataFrame:

@@ -18,8 +18,10 @@ operations for each character position.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import csv
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,8 @@ from hoopframe.sources.tables import read_table
 ALLOW, BLOCK = "allow", "block"
 _SLASH = ord("/")
 _U = np.uint64
+#: Words of automaton state that are worked on at once, so that they stay in a core's cache.
+_STATE_WORDS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -64,12 +68,35 @@ SITE_RULES = longest_first(
     ]
 )
 
-#: Host names of advertising, spam, betting and adult sites.
-SPAM_RULES = [
-    UrlRule(word, f"*{word}*", BLOCK)
-    for word in ("ads-track", "adult-", "casino", "cheap-pills", "free-bets", "spam-farm")
-]
-SPAM_RULES = [UrlRule(r.name, g, r.verdict) for r in SPAM_RULES for g in (r.glob, f"{r.glob}/**")]
+#: The rules that come with the library, in the format that ``read_rules`` reads.
+GENERAL_RULES = Path(__file__).with_name("url_rules.txt")
+
+#: Rules go to every task as one automaton; more than these would take hundreds of MB there.
+MAX_RULES = 50_000
+
+
+def word_rules(word: str, verdict: str) -> list[UrlRule]:
+    """Rules for hosts with ``word`` among their words, which dots and hyphens part."""
+    return [UrlRule(word, f"*{before}{word.lower()}{after}**", verdict) for before in ".-" for after in ".-"]
+
+
+def parse_rules(lines: Iterable[str]) -> list[UrlRule]:
+    """Rules from lines of ``verdict,kind,pattern`` below a header; ``#`` starts a comment line."""
+    out: list[UrlRule] = []
+    table = csv.DictReader(x for x in lines if x.strip() and not x.startswith("#"))
+    for row in table:
+        verdict, kind, pattern = row["verdict"], row["kind"], row["pattern"]
+        if verdict not in (ALLOW, BLOCK) or kind not in ("word", "glob") or not pattern:
+            raise ValueError(f"not a rule: {row}")
+        out += word_rules(pattern, verdict) if kind == "word" else [UrlRule(pattern, pattern, verdict)]
+        if len(out) > MAX_RULES:
+            raise ValueError(f"more than {MAX_RULES} rules")
+    return out
+
+
+def read_rules(spark: SparkSession, path: str) -> list[UrlRule]:
+    """The rules of a text file in any store that Spark reads, in the order of its lines."""
+    return parse_rules(spark.read.text(path, wholetext=True).first()["value"].splitlines())
 
 
 class GlobAutomaton:
@@ -117,6 +144,11 @@ class GlobAutomaton:
 
     def first_match(self, texts: list[bytes]) -> np.ndarray:
         """For each text the position of the first glob that matches all of it, else -1."""
+        at_once = max(64, _STATE_WORDS // self.words)
+        parts = [self._first_match(texts[k : k + at_once]) for k in range(0, len(texts), at_once)]
+        return np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
+
+    def _first_match(self, texts: list[bytes]) -> np.ndarray:
         out = np.full(len(texts), -1, dtype=np.int64)
         lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
         order = np.argsort(-lengths, kind="stable")
@@ -188,4 +220,5 @@ def filter_urls(
 
 def filter_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every stored page."""
-    return filter_urls(read_table(spark, data_dir, "pages"), "page_id", "url", SITE_RULES, SPAM_RULES)
+    general = parse_rules(GENERAL_RULES.read_text().splitlines())
+    return filter_urls(read_table(spark, data_dir, "pages"), "page_id", "url", SITE_RULES, general)

@@ -86,6 +86,24 @@ def test_globs_match_like_regular_expressions():
     assert urls.GlobAutomaton(["*x*"]).first_match([b"axb", b"ab"]).tolist() == [0 if fnmatchcase("axb", "*x*") else -1, -1]
 
 
+def test_thousands_of_rules_equal_regular_expressions():
+    """Made-up block list: hosts, words of hosts and paths."""
+    rng = random.Random(5)
+    names = ["".join(rng.choice("abcde") for _ in range(rng.randrange(3, 6))) for _ in range(3000)]
+    lines = ["verdict,kind,pattern", "# a comment", ""]
+    lines += [f"block,word,{n}" if k % 3 else f"allow,glob,*.{n}.org/{n[0]}/**" for k, n in enumerate(names)]
+    rules = urls.parse_rules(lines)
+    assert len(rules) == 9000
+    hosts = [rng.choice([".", ".www.", ".m-"]) + rng.choice(names)[: rng.randrange(3, 6)] + rng.choice([".org", "-x.net"]) for _ in range(500)]
+    texts = [h + rng.choice(["", "/", "/a/1", "/b/c/2"]) for h in hosts]
+    patterns = [re.compile(re.escape(r.glob).replace(r"\*\*", ".*").replace(r"\*", "[^/]*")) for r in rules]
+    expected = [next((k for k, p in enumerate(patterns) if p.fullmatch(t)), -1) for t in texts]
+    assert 0 < expected.count(-1) < len(texts)
+    assert urls.GlobAutomaton([r.glob for r in rules]).first_match([t.encode() for t in texts]).tolist() == expected
+    with pytest.raises(ValueError, match="not a rule"):
+        urls.parse_rules(["verdict,kind,pattern", "deny,word,x"])
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     """Made-up addresses."""
     cases = {
@@ -96,13 +114,17 @@ def test_urls_are_judged_by_the_longest_rule(spark):
         "https://a.org/x.net/es/": ("a.org", "/x.net/es/", None, "allow"),
         "https://casino-x.org": ("casino-x.org", "", None, "block"),
         "https://a.com": ("a.com", "", None, "allow"),
+        "https://adult-education.org/1": ("adult-education.org", "/1", None, "allow"),
+        "https://adulthood.org/casino": ("adulthood.org", "/casino", None, "allow"),
+        "https://free-Bets.org/1": ("free-bets.org", "/1", None, "block"),
+        "https://a.org/x.zip?y": ("a.org", "/x.zip", None, "block"),
         "no scheme": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
         "x://" + "a/" * 3000: ("a", "/" + "a/" * 2999, None, "allow"),
     }
     df = spark.createDataFrame([(k, u, "x") for k, u in enumerate(cases)], "page_id bigint, url string, host string")
-    got = urls.filter_urls(df, "page_id", "url", urls.SITE_RULES, urls.SPAM_RULES).collect()
+    got = urls.filter_urls(df, "page_id", "url", urls.SITE_RULES, urls.read_rules(spark, str(urls.GENERAL_RULES))).collect()
     assert {r["page_id"]: tuple(r)[1:] for r in got} == dict(enumerate(cases.values()))
 
 
