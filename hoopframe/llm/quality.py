@@ -112,6 +112,16 @@ def _line_key(host: Column, line: Column) -> Column:
     return F.xxhash64(host, F.lower(_normal(line)))
 
 
+def _join_common(lines: DataFrame, common: DataFrame) -> DataFrame:
+    """``lines (line, row_key, ...)`` with what ``common`` has on each line, in one row.
+
+    A very common line is spread over ``SALTS`` tasks, and the few rows of ``common`` are repeated for each.
+    """
+    common = common.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    lines = lines.withColumn("salt", F.pmod("row_key", F.lit(SALTS)).cast("int"))
+    return lines.join(common, ["line", "salt"]).drop("salt")
+
+
 def common_lines(docs: DataFrame, min_line_docs: int, max_line_share: float) -> DataFrame:
     """``doc_id, row_key, at, line, chars``: where lines above the limits stand in ``docs (doc_id, host, text)``."""
     lines = (
@@ -129,11 +139,8 @@ def common_lines(docs: DataFrame, min_line_docs: int, max_line_share: float) ->
         .filter(F.col("n") > max_line_share * F.col("host_docs"))
         .select("line")
     )
-    # A very common line is spread over SALTS tasks; the few common ones are repeated for each.
-    common = common.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    lines = lines.withColumn("salt", F.pmod("row_key", F.lit(SALTS)).cast("int"))
     # Repeated rows have equal lines at equal places and count once.
-    return lines.join(common, ["line", "salt"]).select("doc_id", "row_key", "at", "line", "chars").distinct()
+    return _join_common(lines, common).select("doc_id", "row_key", "at", "line", "chars").distinct()
 
 
 def lost_lines(common: DataFrame, passed: DataFrame, largest: bool) -> DataFrame:
@@ -148,7 +155,7 @@ def lost_lines(common: DataFrame, passed: DataFrame, largest: bool) -> DataFrame
     )
     keeps = F.col("keeper").eqNullSafe(F.col("doc_id"))
     return (
-        common.join(keepers, "line")
+        _join_common(common, keepers)
         .groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
         .agg(
             F.collect_set(F.when(~keeps, F.col("line"))).alias("lost_lines"),
