@@ -1,5 +1,6 @@
 """The page reader on odd and malformed pages; all markup here is made up."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -146,3 +147,13 @@ def test_tables_are_found_by_their_header(spark):
     games = pages.game_log_table(usable, ["page_id"], ["Opp", "MP"], table_id=None)
     assert {r["page_id"] for r in games.collect()} == {1, 2, 3, 4, 6, 9}
     assert [(r["Opp"], r["MP"]) for r in games.filter("page_id = 9").orderBy("row_pos").collect()] == [("2", None)]
+
+
+def test_a_large_batch_is_taken_apart_in_small_parts():
+    """The trees and cells of all pages of a batch would take many times its room."""
+    many = 1000
+    html = [table(f"<tr><td>{k}</td><td>x</td></tr>") for k in range(many)]
+    batch = pa.RecordBatch.from_pydict({"page_id": range(many), "html": html, "_target_id": ["t"] * many, "_drop_over": [False] * many})
+    parts = list(extract._page_reader(["page_id"], False, ["rows"])([batch]))
+    assert max(p.num_rows for p in parts) <= extract.PAGES_AT_ONCE < 100
+    assert [r for p in parts for r in p.to_pylist()] == [{"page_id": k, "rows": [[str(k), "x"]]} for k in range(many)]
