@@ -19,6 +19,8 @@ from hoopframe.plans import requests
 from hoopframe.sources import registry as registry_source
 
 MAX_DISTANCE = 2
+#: Names whose shortened forms one task takes; a name of 15 letters has over a hundred of them.
+NAMES_A_TASK = 10_000
 
 
 def plain_name(name: str) -> str:
@@ -51,6 +53,23 @@ def shortened(name: Column, most: int) -> Column:
     return found
 
 
+def close_names(asked: DataFrame, known: DataFrame, most: int, tasks: int) -> DataFrame:
+    """``asked, known, distance``: each two ``plain`` names that differ by at most ``most`` letters.
+
+    The forms take far more room than the names they come from, so they are
+    dealt over ``tasks`` tasks and sorted there, and never sent to all as a whole.
+    """
+
+    def forms(names: DataFrame, label: str) -> DataFrame:
+        plain = names.select(F.col("plain").alias(label)).distinct().repartition(tasks)
+        form = plain.select(label, F.explode(shortened(F.col(label), most)).alias("form"))
+        # A hash is shorter than the form; the distance tells names apart that share no more than it.
+        return form.select(label, F.xxhash64("form").alias("form")).repartition(tasks, "form")
+
+    pairs = forms(asked, "asked").join(forms(known, "known").hint("merge"), "form").select("asked", "known").distinct()
+    return pairs.withColumn("distance", F.levenshtein("asked", "known", most)).filter("distance >= 0")
+
+
 def suggest_names(unknown: DataFrame, registry: DataFrame, most: int = MAX_DISTANCE) -> DataFrame:
     """``unknown`` with the closest registered ``player``, its ``url`` and the ``distance``.
 
@@ -63,13 +82,12 @@ def suggest_names(unknown: DataFrame, registry: DataFrame, most: int = MAX_DISTA
     asked = with_plain_names(unknown, "player_name")
     known = with_plain_names(registry.select("player", "url"), "player")
 
-    def forms(names: DataFrame, label: str) -> DataFrame:
-        plain = names.select(F.col("plain").alias(label)).distinct()
-        return plain.withColumn("form", F.explode(shortened(F.col(label), most)))
-
-    longest = known.agg(F.max(F.length("plain"))).first()[0] or 0
-    pairs = forms(asked.filter(F.length("plain") <= longest + most), "asked").join(forms(known, "known"), "form").select("asked", "known").distinct()
-    pairs = pairs.withColumn("distance", F.levenshtein("asked", "known", most)).filter("distance >= 0")
+    spark = unknown.sparkSession
+    longest, many = known.agg(F.max(F.length("plain")), F.count("*")).first()
+    tasks = max(spark.sparkContext.defaultParallelism, (many + unknown.count()) // NAMES_A_TASK + 1)
+    pairs = close_names(asked.filter(F.length("plain") <= (longest or 0) + most), known, most, tasks)
+    # Written once, as the pairs are read twice.
+    pairs = workspace.materialize(pairs, f"{workspace.run_dir(spark, 'close_names')}/pairs")
     # At most ``most + 1`` distances are possible, so the names of each are gathered before the least one is taken.
     closest = pairs.groupBy("asked").agg(F.min("distance").alias("distance"))
     closest = pairs.join(closest, ["asked", "distance"]).withColumnRenamed("known", "plain")

@@ -4,7 +4,7 @@ import datetime as dt
 
 from hoopframe.plans.history import page_at
 from hoopframe.plans.splits import check_totals
-from hoopframe.plans.suggestions import plain_name, suggest_names
+from hoopframe.plans.suggestions import close_names, plain_name, suggest_names
 
 KNOWN = ["Ann Lee", "Anna Lee", "Änn  lee", "Bo", "Bob Stone", "Rob Stone", "", "Łukasz Öz", "Maximilian Oberhausen"]
 ASKED = ["ann lee", "An Lee", "Anne Leigh", "B", "Job Stone", "  ", "lukasz oz", "Maximilan Oberhauzen", "Stone Bob", "Xy"]
@@ -78,3 +78,12 @@ def test_a_name_of_very_many_letters_only_goes_unanswered(spark):
     registry = spark.createDataFrame([("John Doe", "u")], "player string, url string")
     got = {len(r["player_name"]): r["player"] for r in suggest_names(unknown, registry).collect()}
     assert got == {100_000: None, 7: "John Doe"}
+
+
+def test_shortened_names_are_never_sent_to_all_tasks(spark):
+    """A few names look small to the planner, but their shortened forms take a hundred times their room."""
+    names = spark.createDataFrame([("jon doe",), ("john doe",)], "plain string")
+    pairs = close_names(names, names, 2, 3)
+    assert sorted(map(tuple, pairs.collect())) == [("john doe", "john doe", 0), ("john doe", "jon doe", 1), ("jon doe", "john doe", 1), ("jon doe", "jon doe", 0)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
