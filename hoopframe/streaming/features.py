game_features_incremental: merge a feed's rows without pandas calls for each column

Symptom: the query spent most of its CPU time in Python, although it only drops repeated rows feed by feed.
Evidence: merging one feed of about 60 rows took 8 ms, nearly all of it the fixed cost of some forty pandas calls; over 781,401 rows Python took 96 of 108 CPU seconds.
Fix: compare the rows of a feed as tuples and build one DataFrame for each feed. Copies are dropped as they arrive, not gathered first. Seasons also stay whole numbers in the state when another row of the feed has none; before, such a feed repeated rows after its next delivery.
Effect: at 1 GB of input CPU 1603 -> 1067 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 7631 -> 4415 s, shuffle 4.21 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 44 -> 29 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 1 GB of input CPU 1773 -> 836 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -50,22 +50,25 @@ STATE_SCHEMA = T.StructType([T.StructField(c, T.ArrayType(ROW_TYPES[c], True), T
 
 def _values(column: pd.Series) -> list:
     """Plain Python values of a column, missing values as None."""
-    return column.astype(object).where(column.notna(), None).tolist()
+    if column.dtype.kind == "f":  # pandas turns whole numbers with a missing one among them into floats
+        return [None if v != v else int(v) for v in column.tolist()]
+    return column.tolist()
 
 
 def merge_feed_rows(key, batches, state):
-    """Merge one feed's new rows into its state and emit the feed's distinct rows so far."""
+    """Merge one feed's new rows into its state and emit the feed's distinct rows so far.
+
+    Feeds are many and small, and each pandas call costs more than a feed's
+    rows do, so the rows are compared as tuples.
+    """
     (feed_id,) = key
-    frames = [b[list(STATE_COLUMNS)] for b in batches]
-    if state.exists:
-        frames.insert(0, pd.DataFrame(dict(zip(STATE_COLUMNS, state.get))))
-    rows = pd.concat(frames, ignore_index=True).astype(object).drop_duplicates(ignore_index=True)
-    values = {c: _values(rows[c]) for c in STATE_COLUMNS}
-    state.update(tuple(values[c] for c in STATE_COLUMNS))
-    out = pd.DataFrame({"feed_id": [feed_id] * len(rows), **values})
-    out["season"] = out["season"].astype("Int32")
-    out["row_pos"] = out["row_pos"].astype("Int64")
-    yield out[list(NEEDED)]
+    seen = dict.fromkeys(zip(*state.get)) if state.exists else {}
+    for batch in batches:
+        seen.update(dict.fromkeys(zip(*[_values(batch[c]) for c in STATE_COLUMNS])))
+    rows = pd.DataFrame(list(seen), columns=STATE_COLUMNS, dtype=object)
+    state.update(tuple(rows[c].tolist() for c in STATE_COLUMNS))
+    rows.insert(0, "feed_id", feed_id)
+    yield rows
 
 
 def feed_row_sets(rows: DataFrame) -> DataFrame:

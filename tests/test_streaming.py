@@ -54,6 +54,35 @@ def test_incremental_features_match_batch(spark, tmp_path):
     assert final.count() == 4 and final.select("feed_id", "row_idx").distinct().count() == final.count()
 
 
+def test_redelivered_rows_with_missing_cells_count_once(spark, tmp_path):
+    data = str(tmp_path / "data")
+    table = f"{data}/gamelog_rows.parquet"
+    bare = game(1, 0, "2024-10-01", opp=None, gs=None, pts=None)
+    nameless = (None, 3, None, None) + game(1, 3, "2024-10-05")[4:]
+    append_file(spark, table, [bare, bare, nameless])
+    append_file(spark, table, [nameless, bare, game(1, 1, "2024-10-04", pts="")])
+    stream = table_stream(spark, data, "gamelog_rows", max_files_per_trigger=1)
+    stream_features.game_features_incremental(stream, str(tmp_path / "job"))
+    versions = spark.read.parquet(str(tmp_path / "job/versions"))
+    got = versions.filter("batch_id = 1").select("feed_id", "row_idx", "player", "season", "opp", "pts", "Rest").collect()
+    assert sorted(map(tuple, got), key=repr) == [
+        (1, 0, "player1", 2025, "0", "0", 0.0), (1, 1, "player1", 2025, "2", "", 3.0), (None, 0, None, None, "2", "10", 0.0),
+    ]
+
+
+def test_missing_seasons_do_not_change_the_other_rows_of_a_feed(spark, tmp_path):
+    data = str(tmp_path / "data")
+    table = f"{data}/gamelog_rows.parquet"
+    first, second = game(1, 0, "2024-10-01"), game(1, 1, "2024-10-03")
+    second = (*second[:3], None, *second[4:])
+    append_file(spark, table, [first, second])
+    append_file(spark, table, [first])
+    stream = table_stream(spark, data, "gamelog_rows", max_files_per_trigger=1)
+    stream_features.game_features_incremental(stream, str(tmp_path / "job"))
+    final = stream_features.latest_versions(spark, str(tmp_path / "job/versions")).collect()
+    assert sorted(final, key=repr) == sorted(gamelog.game_features_frame(spark, data).collect(), key=repr)
+
+
 def test_stream_resolution_matches_batch(spark, tmp_path):
     data = str(tmp_path / "data")
     spark.createDataFrame(
