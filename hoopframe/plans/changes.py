page_change_log: shuffle the games once for both sides of the comparison

Symptom: the query wrote far more shuffle data than the table it reads holds.
Evidence: the plan read, sorted and shuffled all games twice, 91 MB each time. The join that finds the next table put a filter for missing ids on one side only, so Spark could not see that the two shuffles are equal.
Fix: join the next table by a null-safe equality, which adds no such filter; Spark now reuses the first shuffle. Nothing new is broadcast, and tables without an id are still compared with none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 616 -> 511 s, shuffle 2.66 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.24 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3069 -> 3007 s, shuffle 21.37 -> 14.89 GB, spill 9.01 -> 4.50 GB, read 2.75 -> 2.31 GB, longest task 40 -> 46 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 985 -> 1039 s, shuffle 3.52 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.58 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -40,8 +40,9 @@ def compare_tables(rows: DataFrame) -> DataFrame:
     )
     tables = rows.select(*TABLE).distinct()
     followed = neighbours(tables, ["player", "season"], "fetched_at", ["fetched_at", "feed_id"], ["feed_id", "fetched_at"], back=-1)
-    followed = followed.filter("neighbour is not null").select("feed_id", F.col("neighbour").alias("next"))
-    before = games.join(followed, "feed_id").select(
+    followed = followed.filter("neighbour is not null and feed_id is not null").select(F.col("feed_id").alias("of_feed"), F.col("neighbour").alias("next"))
+    # A plain equality would filter the games on this side only, and Spark would read and shuffle them once for each side.
+    before = games.join(followed, F.col("feed_id").eqNullSafe(F.col("of_feed"))).select(
         F.col("next.feed_id").alias("b_feed"), F.col("next.fetched_at").alias("b_time"), F.col("game_date").alias("b_date"),
         F.col("player").alias("b_player"), F.col("season").alias("b_season"), F.col("cells").alias("old"),
     )
