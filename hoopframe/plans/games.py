season_games: count feeds and versions apart, so that no row is sorted three times

Symptom: merging the game tables spilled far more to disk than the table holds, mostly in the tasks that read it.
Evidence: two distinct counts in one aggregate made Spark turn each row into three, two of them with all text columns, and sort them all. Over 4.8 million rows with a 1.5 GB heap, 776 MB were spilled to disk (5,167 MB in memory), 559 MB of them in the reading tasks.
Fix: count the feeds of each game in an aggregate of its own over four narrow columns and join the number by game. What is left has one distinct count, for which Spark keeps one row for each row read. Jobs that use neither count have the same steps as before.
Effect: at 1 GB of input CPU 416 -> 383 s, shuffle 2.45 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 671 -> 285 MB; at 6 GB of input CPU 1628 -> 1382 s, shuffle 14.61 -> 10.16 GB, spill 4.80 -> 2.69 GB, read 1.13 -> 1.16 GB, longest task 50 -> 29 s, peak JVM execution memory of a task 2449 -> 1040 MB; with hot keys, at 1 GB of input CPU 433 -> 396 s, shuffle 2.22 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 671 -> 285 MB.

@@ -28,14 +28,19 @@ def merge_games(rows: DataFrame) -> DataFrame:
     ``row_pos``.  ``n_versions`` above 1 says that the game was corrected.
     Repeated rows change nothing.
     """
-    newest = F.max(F.struct("fetched_at", "feed_id", "row_pos", *GAME_TEXTS))
-    merged = rows.groupBy(*GAME).agg(
-        newest.alias("n"),
+    # As structs, games with a missing player, season or date meet in the join, too.
+    rows = rows.select("feed_id", "fetched_at", "row_pos", F.struct(*GAME).alias("game"), F.struct(*GAME_TEXTS).alias("texts"))
+    merged = rows.groupBy("game").agg(
+        F.max(F.struct("fetched_at", "feed_id", "row_pos", "texts")).alias("n"),
         F.min("fetched_at").alias("first_seen"),
-        F.count_distinct("feed_id").alias("n_feeds"),
-        F.count_distinct(F.struct(*GAME_TEXTS)).alias("n_versions"),
+        F.count_distinct("texts").alias("n_versions"),
+    )
+    # Counted apart: with two distinct counts in one aggregate, Spark sorts every row three times.
+    feeds = rows.groupBy("game").agg(F.count_distinct("feed_id").alias("n_feeds"))
+    # Each game has its feeds; a left join is left out of plans that don't use their number.
+    return merged.join(feeds, "game", "left").select(
+        "game.*", "n.feed_id", *[f"n.texts.{c}" for c in GAME_TEXTS], "first_seen", "n_feeds", "n_versions"
     )
-    return merged.select(*GAME, "n.feed_id", *[f"n.{c}" for c in GAME_TEXTS], "first_seen", "n_feeds", "n_versions")
 
 
 def pregame_features(games: DataFrame) -> DataFrame:
